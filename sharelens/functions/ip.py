@@ -110,13 +110,31 @@ def ipv4_value(col: Column) -> Column:
     return F.when(col.rlike(IPV4_RE), value)
 
 
-def is_public_ipv4(col: Column) -> Column:
-    """Well-formed IPv4 outside the non-global ranges; false for NULL, IPv6 and junk."""
-    value = ipv4_value(col)
+def is_global_ipv4_value(value: Column) -> Column:
+    """True when a 32-bit IPv4 value lies outside every non-global range; NULL stays NULL."""
     private = F.lit(False)
     for first, last in NON_GLOBAL_IPV4:
         private = private | value.between(ipv4_text_to_int(first), ipv4_text_to_int(last))
-    return F.coalesce(value.isNotNull() & ~private, F.lit(False))
+    return ~private
+
+
+def is_public_ipv4(col: Column) -> Column:
+    """Well-formed IPv4 outside the non-global ranges; false for NULL, IPv6 and junk.
+
+    For wide inputs prefer :func:`with_public_ipv4`, which parses the text once.
+    """
+    return F.coalesce(is_global_ipv4_value(ipv4_value(col)), F.lit(False))
+
+
+def with_public_ipv4(df, text_col: str, out_col: str = "public_ipv4"):
+    """Add ``out_col``: whether ``text_col`` is a public IPv4 address.
+
+    The dotted quad is parsed into its own column first, so the range tests
+    read a plain long instead of repeating the parse.
+    """
+    parsed = df.withColumn("_ipv4_value", ipv4_value(F.col(text_col)))
+    return parsed.withColumn(out_col, F.coalesce(is_global_ipv4_value(F.col("_ipv4_value")), F.lit(False))) \
+        .drop("_ipv4_value")
 
 
 def _ipv6_groups(text: Column) -> Column:

@@ -75,8 +75,8 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30,
     bounds = bounds.filter(F.col("lo").isNotNull()).select(
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    edges = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = edges.getField("lo"), edges.getField("hi")
     width = (hi - lo) / bins
     bin_of = F.least(F.floor((F.col("_v") - lo) / width) + 1, F.lit(bins)).cast("int")
     counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
