@@ -70,8 +70,7 @@ def dominant_daily_country(spark: SparkSession, base: str) -> DataFrame:
 
 def locate_countries(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    events = geo.unify_events(t.auth_events, t.content_activity)
-    return geo.locate_countries(events, t.geo_blocks)
+    return geo.locate_countries(geo.log_addresses(t.auth_events, t.content_activity), t.geo_blocks)
 
 
 # Impossible travel --------------------------------------------------------

@@ -45,6 +45,13 @@ def unify_events(auth: DataFrame, content: DataFrame) -> DataFrame:
             .filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("public_ip").isNotNull()))
 
 
+def log_addresses(auth: DataFrame, content: DataFrame) -> DataFrame:
+    """Trimmed public parts of every row of both logs (NULL and empty dropped), with repeats."""
+    return (auth.select(trimmed_public_part(F.col("ip_address")).alias("public_ip"))
+            .unionByName(content.select(trimmed_public_part(F.col("ip_address")).alias("public_ip")))
+            .filter(F.col("public_ip").isNotNull()))
+
+
 def address_days(events: DataFrame) -> DataFrame:
     """``(user_id, day, public_ip, events)``: the early aggregate that tames heavy users."""
     return (events.groupBy("user_id", utc_date(F.col("ts")).alias("day"), "public_ip")
