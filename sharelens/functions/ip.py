@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 PIPE = "|"
 
-# Outer whitespace: spaces, tabs, line breaks, form feeds.
-_OUTER_WS = r"^\s+|\s+$"
+# Characters removed from both ends of keys and addresses: space, tab,
+# line feed, carriage return, form feed, vertical tab.
+_WHITESPACE = " \t\n\r\f\x0b"
 
 # One decimal IPv4 octet 0-255 without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
@@ -58,8 +59,12 @@ def ipv4_text_to_int(text: str) -> int:
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing whitespace of every kind (not only spaces)."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove leading and trailing spaces, tabs, line breaks, form feeds and vertical tabs.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends,
+    much cheaper per row than a regular expression.
+    """
+    return F.btrim(col, F.lit(_WHITESPACE))
 
 
 def public_part(col: Column) -> Column:

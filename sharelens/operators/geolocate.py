@@ -50,25 +50,41 @@ def network_keys(blocks: DataFrame) -> DataFrame:
 def longest_prefix_match(addresses: DataFrame, ip_col: str, blocks: DataFrame) -> DataFrame:
     """Attach the longest-prefix network's fields to each distinct address.
 
-    Returns one row per distinct non-NULL ``ip_col`` value with ``network``,
+    Returns one row per distinct ``ip_col`` value with ``network``,
     ``country``, ``city``, ``lat``, ``lon`` (all NULL when nothing matches or
-    the text is not an address) and ``matched``.
+    the text is not an address) and ``matched``.  Callers pass non-NULL
+    addresses; a NULL input value comes back as one unmatched row.
     """
     keys = network_keys(blocks)
     prefix_lengths = keys.select(F.col("_family").alias("_pfamily"), "_plen").distinct()
 
-    distinct_ips = addresses.select(F.col(ip_col).alias("_ip")).filter(F.col("_ip").isNotNull()).distinct()
+    # No "is not null" filter here: it would be pushed below the distinct into
+    # the callers' per-row cleaning.  A NULL address simply never matches.
+    distinct_ips = addresses.select(F.col(ip_col).alias("_ip")).distinct()
     parsed = distinct_ips.select("_ip", ip_family(F.col("_ip")).alias("_family"),
                                  ip_high(F.col("_ip")).alias("_hi"), ip_low(F.col("_ip")).alias("_lo"))
-    candidates = (parsed.filter(F.col("_family").isNotNull())
-                  .join(F.broadcast(prefix_lengths), F.col("_family") == F.col("_pfamily"))
+    # Null-safe equalities keep the optimizer from inferring "is not null"
+    # filters on the parsed address and pushing them, parse and all, below
+    # the distinct into the raw scans, where they would run once per log row.
+    candidates = (parsed
+                  .join(F.broadcast(prefix_lengths), F.col("_family").eqNullSafe(F.col("_pfamily")), "left")
                   .select("_ip", "_family", "_plen",
                           F.col("_hi").bitwiseAND(high_mask(F.col("_family"), F.col("_plen"))).alias("_key_hi"),
                           F.col("_lo").bitwiseAND(low_mask(F.col("_family"), F.col("_plen"))).alias("_key_lo")))
-    hits = candidates.join(keys, ["_family", "_plen", "_key_hi", "_key_lo"])
+    key_cols = ["_family", "_plen", "_key_hi", "_key_lo"]
+    net = keys.select(*[F.col(c).alias("n" + c) for c in key_cols], *[F.col(c) for c in LOCATION_FIELDS])
+    match = None
+    for c in key_cols:
+        cond = F.col(c).eqNullSafe(F.col("n" + c))
+        match = cond if match is None else match & cond
+    # Left joins keep every distinct address (unparsable ones too), so the
+    # address set is read once; it is already partitioned by address, and the
+    # broadcast joins keep that, so picking the longest match adds no shuffle.
+    hits = candidates.join(net, match, "left")
+    matched_len = F.when(F.col("n_plen").isNotNull(), F.col("_plen"))
     best = (hits.groupBy("_ip")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in LOCATION_FIELDS]), F.col("_plen")).alias("_best")))
-    return (distinct_ips.join(best, "_ip", "left")
-            .select(F.col("_ip").alias(ip_col),
-                    *[F.col(f"_best.{c}").alias(c) for c in LOCATION_FIELDS],
-                    F.col("_best").isNotNull().alias("matched")))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in LOCATION_FIELDS]), matched_len).alias("_best"),
+                 F.max(matched_len).alias("_best_len")))
+    return best.select(F.col("_ip").alias(ip_col),
+                       *[F.col(f"_best.{c}").alias(c) for c in LOCATION_FIELDS],
+                       F.col("_best_len").isNotNull().alias("matched"))

@@ -52,9 +52,9 @@ hits AS (
           = (n.val >> CAST((CASE WHEN n.family = 4 THEN 32 ELSE 128 END) - n.plen AS UBIGINT)))
 ),
 best AS (
-  SELECT txt, arg_max(network, plen) AS network, arg_max(country, plen) AS country,
-         arg_max(city, plen) AS city, arg_max(lat, plen) AS lat, arg_max(lon, plen) AS lon
-  FROM hits GROUP BY txt
+  SELECT txt, b.network, b.country, b.city, b.lat, b.lon FROM (
+    SELECT txt, arg_max({'network': network, 'country': country, 'city': city, 'lat': lat, 'lon': lon}, plen) AS b
+    FROM hits GROUP BY txt)
 ),
 located AS (
   SELECT t.txt, b.network, b.country, b.city, b.lat, b.lon, b.txt IS NOT NULL AS matched
