@@ -13,9 +13,7 @@ TABLES = ["auth_events", "content_activity", "exam_sessions", "study_plans", "us
           "ip_geo_cache", "geo_blocks", "geo_responses", "export_lines"]
 
 
-def data_dir(scale: str) -> str:
-    """The folder of one scale below TEST_DATA_DIR (no default: the variable must be set)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
