@@ -367,14 +367,13 @@ def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
 def account_sharing_scorecard(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     users = sc.all_users(t.auth_events, t.content_activity, t.exam_sessions, t.study_plans)
-    risk = handoff_risk_report(spark, base)
+    summary = dev.user_device_summary(t.content_activity)
     return sc.account_sharing_scorecard(
         users,
         geo_entropy_features(spark, base),
         impossible_travel_report(spark, base),
         concurrent_activity_report(spark, base),
-        device_turnover(spark, base),
-        many_device_users(spark, base),
-        risk,
-        ho.zombie_report(risk),
+        dev.device_turnover(t.content_activity, summary=summary),
+        dev.many_device_users(t.content_activity, summary=summary),
+        handoff_risk_report(spark, base),
     )

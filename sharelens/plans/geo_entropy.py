@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.ip import trimmed_public_part
 from sharelens.functions.time import utc_date
+from sharelens.session import materialize
 from sharelens.operators.geolocate import longest_prefix_match
 from sharelens.operators.ranking import top_n
 
@@ -66,7 +67,7 @@ def locate_countries(addresses: DataFrame, blocks: DataFrame, ip_col: str = "pub
 
 def country_days(auth: DataFrame, content: DataFrame, blocks: DataFrame) -> DataFrame:
     """Located events per ``(user_id, day, country)``, unlocated events dropped."""
-    daily = address_days(unify_events(auth, content))
+    daily = materialize(address_days(unify_events(auth, content)))
     located = (locate_countries(daily, blocks)
                .filter(F.col("country_code").isNotNull())
                .select("public_ip", F.col("country_code").alias("country")))

@@ -64,3 +64,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder below the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), "sharelens", purpose, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a job reads one intermediate result several times: the raw
+    logs are scanned once, and a lost executor costs a re-read of the
+    checkpoint instead of a recomputation from the raw logs.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
