@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sharelens.functions.ip import normalize_ip, with_public_ipv4
 from sharelens.operators.geolocate import longest_prefix_match
+from sharelens.session import path_exists
 
 CACHE_COLUMNS = ["ip", "lat", "lon", "city", "country", "success", "cached_at"]
 
@@ -159,9 +160,9 @@ def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame,
     located_path = os.path.join(out_dir, "located")
     snapshot_path = os.path.join(out_dir, "snapshot")
     current = read_geo_cache(cache)
-    try:
+    if path_exists(spark, located_path):
         staged = spark.read.parquet(located_path)
-    except Exception:
+    else:
         staged = spark.createDataFrame([], current.schema)
     held = current.select("ip").unionByName(staged.select("ip"))
     new = uncached_ips(unique_public_ips(auth, content), held)

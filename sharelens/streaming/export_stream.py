@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sharelens.sources.exports import KINDS, decode_lines, expected_header, split_fields
 from sharelens.functions.time import parse_iso_timestamp
+from sharelens.session import path_exists
 
 EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -74,12 +75,9 @@ def unified_data_lines(decoded: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class ExportIngest:
