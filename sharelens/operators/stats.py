@@ -1,10 +1,9 @@
 """Distribution summaries: exact quartiles, box-plot numbers, equal-width histograms.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly at position (n - 1) p like the notebooks' pandas ``describe``.  It
-keeps one counter per distinct value, so it suits per-user counts (few
-distinct values even for huge inputs); for continuous measures over very
-large inputs use ``percentile_approx`` (see ``approx_event_quantiles``).
+Quantiles interpolate linearly at position (n - 1) p between order
+statistics.  Values are combined into (value, frequency) pairs before the
+exact percentile, so the work grows with the number of distinct values
+(small for per-user counts and ratios), not with the number of rows.
 """
 
 from __future__ import annotations
@@ -12,54 +11,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def exact_quantiles(values: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """One row with ``q0, q1, ...``: linearly interpolated quantiles of the non-NULL ``col``.
+
+    Rows are first combined into ``(value, frequency)`` pairs, which the map
+    side aggregates, and the exact ``percentile`` runs over those pairs; the
+    final task holds one counter per distinct value, not one per row.
+    Empty input gives one row of NULLs.
+    """
+    v = F.col(col).cast("double")
+    freq = (values.select(v.alias("_v")).filter(F.col("_v").isNotNull())
+            .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
+    q = F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs]), F.col("_n"))
+    return freq.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+
+
+def _quartile_row(values: DataFrame, col: str) -> DataFrame:
+    return exact_quantiles(values, col, QUARTILES)
+
+
 def describe(df: DataFrame, measures: list[str]) -> DataFrame:
     """One row per measure: count, mean, sample std, min, q25, median, q75, max (NULLs ignored)."""
-    parts = []
+    out = None
     for m in measures:
         v = F.col(m).cast("double")
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-        parts.append(df.agg(
-            F.lit(m).alias("measure"),
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            q.alias("_q"),
-            F.max(v).alias("max")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("measure", "count", "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q75"), "max")
+        moments = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                         F.min(v).alias("min"), F.max(v).alias("max"))
+        q = _quartile_row(df, m).select(F.struct("q0", "q1", "q2")).scalar()
+        row = moments.select(
+            F.lit(m).alias("measure"), "count", "mean", "std", "min",
+            q.getField("q0").alias("q25"), q.getField("q1").alias("median"),
+            q.getField("q2").alias("q75"), "max")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def box_stats(values: DataFrame, col: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier count.
 
     The quartiles are computed once and compared against every value through
-    a scalar subquery, so nothing is collected to the driver.
+    scalar subqueries, so nothing is collected to the driver.
     """
-    v = F.col(col)
-    quart = values.agg(F.percentile(v.cast("double"), F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
-    q1 = quart.select(F.col("q")[0]).scalar()
-    q3 = quart.select(F.col("q")[2]).scalar()
-    iqr = q3 - q1
-    low_fence = q1 - 1.5 * iqr
-    high_fence = q3 + 1.5 * iqr
-    return values.agg(
+    quart = _quartile_row(values, col).select(F.struct("q0", "q1", "q2")).scalar()
+    q1, med, q3 = quart.getField("q0"), quart.getField("q1"), quart.getField("q2")
+    # The quartiles enter as projected columns, so the aggregate below reads
+    # plain attributes.
+    staged = values.select(F.col(col).alias("_v"), q1.alias("_q1"), med.alias("_med"), q3.alias("_q3"))
+    v = F.col("_v")
+    iqr = F.col("_q3") - F.col("_q1")
+    low_fence = F.col("_q1") - 1.5 * iqr
+    high_fence = F.col("_q3") + 1.5 * iqr
+    return staged.agg(
         F.count(v).alias("users"),
         F.min(v).alias("min"),
-        F.percentile(v.cast("double"), F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"),
+        F.first("_q1").alias("q1"),
+        F.first("_med").alias("median"),
+        F.first("_q3").alias("q3"),
         F.max(v).alias("max"),
         F.min(F.when(v >= low_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_fence, v)).alias("upper_whisker"),
         F.count_if((v < low_fence) | (v > high_fence)).alias("outliers"),
-    ).select("users", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"), "max", "lower_whisker", "upper_whisker", "outliers")
+    )
 
 
 def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30,
