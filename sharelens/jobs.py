@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sharelens.plans import address_sharing as share
 from sharelens.plans import auth_profile as auth_p
 from sharelens.plans import content_profile as content_p
 from sharelens.plans import devices as dev
@@ -73,6 +74,11 @@ def locate_countries(spark: SparkSession, base: str) -> DataFrame:
     return geo.locate_countries(geo.log_addresses(t.auth_events, t.content_activity), t.geo_blocks)
 
 
+def address_sharing_users(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return share.address_sharing_users(t.auth_events, t.content_activity)
+
+
 # Impossible travel --------------------------------------------------------
 
 def travel_legs(spark: SparkSession, base: str) -> DataFrame:

@@ -267,3 +267,31 @@ all_texts AS (SELECT normalized AS txt FROM classified WHERE public_ipv4 UNION A
     + _PREFIX_LOOKUP + """
 SELECT l.txt AS ip, l.lat, l.lon, l.city, l.country, l.matched AS success
 FROM located l WHERE l.txt IN (SELECT normalized FROM classified WHERE public_ipv4)"""
+
+ADDRESS_SHARING_USERS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT user_id, NULLIF(regexp_replace(split_part(ip_address, '|', 1), '^\s+|\s+$', '', 'g'), '') AS ip,
+         CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM (SELECT user_id, event_timestamp AS ts, ip_address FROM auth_events
+        UNION ALL SELECT user_id, activity_timestamp, ip_address FROM content_activity)
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+pub AS (
+  SELECT ip FROM (SELECT DISTINCT ip FROM d WHERE ip IS NOT NULL)
+  WHERE regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')),
+pubv AS (
+  SELECT ip, list_reduce(list_transform(string_split(ip, '.'), lambda o: o::BIGINT), lambda a, b: a * 256 + b) AS v
+  FROM pub),
+global_ips AS (
+  SELECT ip FROM pubv WHERE NOT (
+      v BETWEEN 0 AND 16777215 OR v BETWEEN 167772160 AND 184549375 OR v BETWEEN 1681915904 AND 1686110207
+      OR v BETWEEN 2130706432 AND 2147483647 OR v BETWEEN 2851995648 AND 2852061183
+      OR v BETWEEN 2886729728 AND 2887778303 OR v BETWEEN 3221225472 AND 3221225480
+      OR v BETWEEN 3221225483 AND 3221225727 OR v BETWEEN 3221225984 AND 3221226239
+      OR v BETWEEN 3232235520 AND 3232301055 OR v BETWEEN 3323068416 AND 3323199487
+      OR v BETWEEN 3325256704 AND 3325256959 OR v BETWEEN 3405803776 AND 3405804031
+      OR v >= 4026531840)),
+dd AS (SELECT * FROM d WHERE ip IN (SELECT ip FROM global_ips)),
+c AS (SELECT ip, day, count(*) AS n FROM dd GROUP BY ALL)
+SELECT dd.user_id, count(*) AS address_days, count(*) FILTER (WHERE c.n > 1) AS shared_address_days,
+       max(c.n) - 1 AS max_co_users
+FROM dd JOIN c USING (ip, day) GROUP BY dd.user_id"""

@@ -13,6 +13,7 @@ CASES = {
     "user_country_breakdown": (jobs.user_country_breakdown, g.USER_COUNTRY_BREAKDOWN_SQL),
     "dominant_daily_country": (jobs.dominant_daily_country, g.DOMINANT_DAILY_COUNTRY_SQL),
     "locate_countries": (jobs.locate_countries, g.LOCATE_COUNTRIES_SQL),
+    "address_sharing_users": (jobs.address_sharing_users, g.ADDRESS_SHARING_USERS_SQL),
     "travel_legs": (jobs.travel_legs, g.TRAVEL_LEGS_SQL),
     "impossible_travel_report": (jobs.impossible_travel_report, g.IMPOSSIBLE_TRAVEL_REPORT_SQL),
     "normalize_ip_addresses": (jobs.normalize_ip_addresses, g.NORMALIZE_IP_ADDRESSES_SQL),
