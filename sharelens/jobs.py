@@ -94,6 +94,11 @@ def travel_confidence_histogram(spark: SparkSession, base: str) -> DataFrame:
     return tr.travel_confidence_histogram(spark, impossible_travel_report(spark, base))
 
 
+def registration_travel_gap(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return tr.registration_travel_gap(t.auth_events, t.user_metadata, t.geo_blocks)
+
+
 # Concurrent exams and devices ---------------------------------------------
 
 def overlapping_exam_pairs(spark: SparkSession, base: str) -> DataFrame:

@@ -207,6 +207,30 @@ TRAVEL_LEGS_SQL = "WITH " + _TRAVEL_CTES + """
 SELECT user_id, event_timestamp, public_ip, lat, lon, distance_miles, time_diff_hours, required_mph,
        flagged, confidence_score FROM flagged"""
 
+REGISTRATION_TRAVEL_GAP_SQL = "WITH " + _TRAVEL_CTES + r""",
+firsts AS (
+  SELECT user_id, arg_min({'t': event_timestamp, 'ip': public_ip, 'lat': lat, 'lon': lon},
+                          {'t': event_timestamp, 'ip': public_ip}) AS f
+  FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY user_id),
+reg AS (
+  SELECT user_id, regexp_replace(registration_lat, '^\s+|\s+$', '', 'g') AS a,
+         regexp_replace(registration_lng, '^\s+|\s+$', '', 'g') AS b FROM user_metadata),
+regp AS (
+  SELECT user_id,
+    CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(a AS DOUBLE) END AS rlat,
+    CASE WHEN regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(b AS DOUBLE) END AS rlng
+  FROM reg),
+regc AS (SELECT * FROM regp WHERE rlat IS NOT NULL AND rlng IS NOT NULL AND isfinite(rlat) AND isfinite(rlng)),
+j AS (
+  SELECT r.user_id, r.rlat, r.rlng, f.t, f.ip, f.lat, f.lon,
+         pow(sin(radians(f.lat - r.rlat) / 2), 2)
+           + cos(radians(r.rlat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - r.rlng) / 2), 2) AS a
+  FROM regc r JOIN firsts USING (user_id))
+SELECT user_id, rlat AS registration_lat, rlng AS registration_lng, t AS first_event, ip AS public_ip, lat, lon,
+       3958.7613 * 2 * atan2(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END), sqrt(1 - CASE WHEN a > 1 THEN 1.0 ELSE a END))
+         AS distance_miles
+FROM j"""
+
 IMPOSSIBLE_TRAVEL_REPORT_SQL = "WITH " + _TRAVEL_CTES + """
 SELECT user_id, event_timestamp, public_ip, distance_miles, time_diff_hours, required_mph, confidence_score
 FROM flagged WHERE flagged"""

@@ -16,6 +16,7 @@ CASES = {
     "address_sharing_users": (jobs.address_sharing_users, g.ADDRESS_SHARING_USERS_SQL),
     "travel_legs": (jobs.travel_legs, g.TRAVEL_LEGS_SQL),
     "impossible_travel_report": (jobs.impossible_travel_report, g.IMPOSSIBLE_TRAVEL_REPORT_SQL),
+    "registration_travel_gap": (jobs.registration_travel_gap, g.REGISTRATION_TRAVEL_GAP_SQL),
     "normalize_ip_addresses": (jobs.normalize_ip_addresses, g.NORMALIZE_IP_ADDRESSES_SQL),
     "unique_public_ips": (jobs.unique_public_ips, g.UNIQUE_PUBLIC_IPS_SQL),
     "uncached_ips": (jobs.uncached_ips, g.UNCACHED_IPS_SQL),
