@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharelens.plans import address_sharing as share
 from sharelens.plans import auth_profile as auth_p
@@ -24,7 +25,8 @@ from sharelens.plans import scorecard as sc
 from sharelens.plans import sessions as ses
 from sharelens.plans import table_profile as tp
 from sharelens.plans import travel as tr
-from sharelens.session import ensure_utc, new_run_dir
+from sharelens.functions.keys import clean_user_id
+from sharelens.session import ensure_utc, materialize, new_run_dir
 from sharelens.sources import exports
 from sharelens.sources.tables import PROJECT_TABLES, Tables, table_path
 from sharelens.streaming import export_stream
@@ -376,15 +378,35 @@ def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
 # Triage -------------------------------------------------------------------
 
 def account_sharing_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Every detector's verdict per user.
+
+    Study activity, the largest log, is reduced once to a checkpointed
+    per-user-day-address-device summary that feeds the geographic, device,
+    handoff and user-list parts; only the exam-window join reads raw rows.
+    """
     t = _tables(spark, base)
-    users = sc.all_users(t.auth_events, t.content_activity, t.exam_sessions, t.study_plans)
-    summary = dev.user_device_summary(t.content_activity)
+    summary = materialize(sc.content_summary(t.content_activity))
+    content_daily = (summary.filter(F.col("day").isNotNull() & F.col("public_ip").isNotNull())
+                     .select("user_id", "day", "public_ip", "events"))
+    auth_daily = geo.address_days(geo.log_events(t.auth_events, "event_timestamp", "auth"))
+    daily = (content_daily.unionByName(auth_daily)
+             .groupBy("user_id", "day", "public_ip").agg(F.sum("events").alias("events")))
+    features = geo.features_from_country_days(geo.country_days_from_address_days(daily, t.geo_blocks))
+    per_device = (summary.groupBy("user_id", "device")
+                  .agg(F.min("first_ts").alias("first_seen"), F.max("last_ts").alias("last_seen")))
+    devices = dev.summary_from_devices(per_device)
+    dates = summary.filter(F.col("day").isNotNull()).select("user_id", F.col("day").alias("date")).distinct()
+    users = (summary.select("user_id")
+             .unionByName(t.auth_events.select("user_id"))
+             .unionByName(t.exam_sessions.select(clean_user_id(F.col("user_id")).alias("user_id")))
+             .unionByName(t.study_plans.select(clean_user_id(F.col("user_id")).alias("user_id")))
+             .filter(F.col("user_id").isNotNull()).distinct())
     return sc.account_sharing_scorecard(
         users,
-        geo_entropy_features(spark, base),
+        features,
         impossible_travel_report(spark, base),
         concurrent_activity_report(spark, base),
-        dev.device_turnover(t.content_activity, summary=summary),
-        dev.many_device_users(t.content_activity, summary=summary),
-        handoff_risk_report(spark, base),
+        dev.device_turnover(t.content_activity, summary=devices),
+        dev.many_device_users(t.content_activity, summary=devices),
+        ho.handoff_risk_report(t.content_activity, t.exam_sessions, t.study_plans, dates=dates),
     )

@@ -31,21 +31,23 @@ REPORT_COLUMNS = [
 ]
 
 
-def unify_events(auth: DataFrame, content: DataFrame) -> DataFrame:
-    """Union both logs into ``user_id, ts, public_ip, source``; incomplete rows dropped.
+def log_events(log: DataFrame, ts_col: str, source: str) -> DataFrame:
+    """One log's rows as ``user_id, ts, public_ip, source``; incomplete rows dropped.
 
     ``public_ip`` is the trimmed text before the first ``|``.
     """
-    a = auth.select("user_id", F.col("event_timestamp").alias("ts"),
-                    trimmed_public_part(F.col("ip_address")).alias("public_ip"),
-                    F.lit("auth").alias("source"))
-    c = content.select("user_id", F.col("activity_timestamp").alias("ts"),
+    return (log.select("user_id", F.col(ts_col).alias("ts"),
                        trimmed_public_part(F.col("ip_address")).alias("public_ip"),
-                       F.lit("content").alias("source"))
-    return (a.unionByName(c)
+                       F.lit(source).alias("source"))
             .filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("public_ip").isNotNull()))
 
 
+def unify_events(auth: DataFrame, content: DataFrame) -> DataFrame:
+    """Both logs' complete rows as ``user_id, ts, public_ip, source``."""
+    return (log_events(auth, "event_timestamp", "auth")
+            .unionByName(log_events(content, "activity_timestamp", "content")))
+
+
 def log_addresses(auth: DataFrame, content: DataFrame) -> DataFrame:
     """Trimmed public parts of every row of both logs (NULL and empty dropped), with repeats."""
     return (auth.select(trimmed_public_part(F.col("ip_address")).alias("public_ip"))
@@ -66,8 +68,17 @@ def locate_countries(addresses: DataFrame, blocks: DataFrame, ip_col: str = "pub
 
 
 def country_days(auth: DataFrame, content: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Located events per ``(user_id, day, country)``, unlocated events dropped."""
+    """Located events per ``(user_id, day, country)``, unlocated events dropped.
+
+    The address-day aggregate is read twice (distinct addresses, then the
+    join), so it is checkpointed: the raw logs are scanned once.
+    """
     daily = materialize(address_days(unify_events(auth, content)))
+    return country_days_from_address_days(daily, blocks)
+
+
+def country_days_from_address_days(daily: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Roll ``(user_id, day, public_ip, events)`` up to located ``(user_id, day, country, events)``."""
     located = (locate_countries(daily, blocks)
                .filter(F.col("country_code").isNotNull())
                .select("public_ip", F.col("country_code").alias("country")))
@@ -136,7 +147,11 @@ def geo_flag(many: int = 4, spread: tuple[int, float] = (3, 0.7),
 
 def geo_entropy_features(auth: DataFrame, content: DataFrame, blocks: DataFrame, **flag_args) -> DataFrame:
     """Every located user's geographic features and flag."""
-    days = country_days(auth, content, blocks)
+    return features_from_country_days(country_days(auth, content, blocks), **flag_args)
+
+
+def features_from_country_days(days: DataFrame, **flag_args) -> DataFrame:
+    """Entropy, switching rates and flag from located ``(user_id, day, country, events)``."""
     features = entropy_features(days).join(switch_rates(dominant_daily_country(days)), "user_id")
     return features.withColumn("geo_flag", geo_flag(**flag_args)).select(*FEATURE_COLUMNS)
 

@@ -79,10 +79,14 @@ def active_dates(activity: DataFrame) -> DataFrame:
             .distinct())
 
 
-def post_exam_activity_days(activity: DataFrame, plans: DataFrame) -> DataFrame:
-    """Distinct active dates strictly after each planned user's earliest target date."""
+def post_exam_activity_days(activity: DataFrame, plans: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Distinct active dates strictly after each planned user's earliest target date.
+
+    ``dates`` may pass precomputed distinct ``(user_id, date)`` of the activity.
+    """
     targets = earliest_targets(plans)
-    after = (active_dates(activity).join(targets, "user_id")
+    dates = dates if dates is not None else active_dates(activity)
+    after = (dates.join(targets, "user_id")
              .filter(F.col("date") > F.col("target_exam_date"))
              .groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("activity_days_after_exam"),
@@ -95,9 +99,10 @@ def post_exam_activity_days(activity: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def handoff_risk_report(activity: DataFrame, exams: DataFrame, plans: DataFrame,
-                        days: int = 60, std: float = 0.25, jump: float = 0.5) -> DataFrame:
+                        days: int = 60, std: float = 0.25, jump: float = 0.5,
+                        dates: DataFrame | None = None) -> DataFrame:
     """One row per plan: post-exam active days, score spread and jumps, and the suspicion flag."""
-    post = post_exam_activity_days(activity, plans).select("user_id", "activity_days_after_exam")
+    post = post_exam_activity_days(activity, plans, dates).select("user_id", "activity_days_after_exam")
     scores = user_score_stats(exams)
     report = (clean_study_plans(plans)
               .join(post, "user_id", "left")
