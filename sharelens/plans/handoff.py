@@ -7,12 +7,14 @@ day per user however heavy the account is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions.keys import clean_user_id
-from sharelens.functions.time import utc_date
+from sharelens.functions.time import MICROS_PER_DAY, utc_date
+from sharelens.operators.intervals import bucket_of
 from sharelens.operators.ranking import rank_all
+from sharelens.operators.sequence import with_previous
 
 RISK_COLUMNS = [
     "plan_id", "user_id", "target_exam_date", "activity_days_after_exam",
@@ -24,6 +26,9 @@ EXPORT_LABELS = {
     "score_std": "PERFORMANCE_VOLATILITY_SIGMA",
     "max_score_jump": "MAX_SCORE_JUMP_DELTA",
 }
+# Exams without a start time are windowed in blocks of this many session ids.
+NO_START_ID_BLOCK = 4096
+
 EXPORT_COLUMNS = [
     "USER_ID", "target_exam_date", "DAYS_ACTIVE_POST_EXAM", "PERFORMANCE_VOLATILITY_SIGMA",
     "score_mean", "MAX_SCORE_JUMP_DELTA", "is_suspicious",
@@ -47,13 +52,20 @@ def clean_study_plans(plans: DataFrame) -> DataFrame:
 def score_jumps(exams: DataFrame) -> DataFrame:
     """Previous score and absolute jump per exam, in start order (missing starts last).
 
-    A user's exams are few (a handful of attempts), so one window per user is
-    cheap even for shared accounts.
+    The previous exam is found by :func:`with_previous`, windowed per
+    ``(user, bucket)``: exams with a start are bucketed by UTC start day,
+    exams without one (they sort last, by id) by blocks of session ids.  A
+    shared account with a large share of all exams is thus spread over many
+    tasks instead of one window per user.
     """
     clean = clean_exam_sessions(exams)
-    w = Window.partitionBy("user_id").orderBy(F.col("started_at").asc_nulls_last(), "exam_session_id")
-    return (clean.withColumn("prev_score", F.lag("score", 1).over(w))
-            .withColumn("score_jump", F.abs(F.col("score") - F.col("prev_score")))
+    no_start = F.col("started_at").isNull()
+    bucket = F.struct(
+        no_start.cast("int").alias("no_start"),
+        F.when(no_start, F.floor(F.col("exam_session_id") / F.lit(NO_START_ID_BLOCK)).cast("long"))
+        .otherwise(bucket_of(F.col("started_at"), MICROS_PER_DAY)).alias("block"))
+    ordered = with_previous(clean, "user_id", ["started_at", "exam_session_id"], ["score"], bucket)
+    return (ordered.withColumn("score_jump", F.abs(F.col("score") - F.col("prev_score")))
             .select("exam_session_id", "user_id", "started_at", "score", "prev_score", "score_jump"))
 
 

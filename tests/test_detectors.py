@@ -190,3 +190,35 @@ def test_score_volatility(spark, scores, std, jump, suspicious):
     plans = spark.createDataFrame([(1, "u", dt.date(2026, 1, 1), ts(1))], PLAN_SCHEMA)
     activity = spark.createDataFrame([], CONTENT_SCHEMA)
     assert handoff.handoff_risk_report(activity, exams, plans).collect()[0].is_suspicious == suspicious
+
+
+def test_score_jumps_match_a_plain_ordering(spark):
+    import random
+    rng = random.Random(17)
+    rows = []
+    for k in range(400):
+        sid = rng.choice([k, 4000 + k, 9000 + k])
+        user = rng.choice(["heavy", "heavy", "heavy", " light\t", "other", None])
+        start = None if rng.random() < 0.2 else ts(1 + rng.randrange(20), rng.randrange(24), rng.choice([0, 0, 30]))
+        score = None if rng.random() < 0.15 else round(rng.random(), 3)
+        rows.append((sid, user, "finished", start, None, score))
+    rows = list({r[0]: r for r in rows}.values())
+    exams = spark.createDataFrame(rows, EXAM_SCHEMA)
+    got = {r.exam_session_id: (r.user_id, r.prev_score, r.score_jump) for r in handoff.score_jumps(exams).collect()}
+
+    want = {}
+    by_user = {}
+    for sid, user, _, start, _, score in rows:
+        if user is not None and user.strip():
+            by_user.setdefault(user.strip(), []).append((start is None, start, sid, score))
+    for user, exams_of_user in by_user.items():
+        exams_of_user.sort(key=lambda e: (e[0], e[1] or ts(1), e[2]))
+        prev = None
+        for _, _, sid, score in exams_of_user:
+            jump = None if score is None or prev is None else abs(score - prev)
+            want[sid] = (user, prev, jump)
+            prev = score
+    assert got.keys() == want.keys()
+    for sid, (user, prev, jump) in want.items():
+        assert got[sid][0] == user and got[sid][1] == prev
+        assert (got[sid][2] is None and jump is None) or math.isclose(got[sid][2], jump, abs_tol=1e-12)
