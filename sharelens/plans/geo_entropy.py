@@ -11,7 +11,7 @@ day, which the calendar bounds, so a heavy account cannot overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.functions.ip import trimmed_public_part
@@ -101,39 +101,30 @@ def dominant_daily_country(days: DataFrame) -> DataFrame:
             .withColumn("prev2_country", F.lag("country", 2).over(w)))
 
 
-def switch_rates(dominant: DataFrame) -> DataFrame:
-    """``country_switch_rate`` over n-1 day pairs and A-B-A ``country_alternation_rate`` over n-2."""
-    is_switch = F.when(F.col("prev_country").isNotNull(),
-                       (F.col("country") != F.col("prev_country")).cast("double"))
-    is_alt = F.when(F.col("prev2_country").isNotNull(),
-                    ((F.col("country") != F.col("prev_country"))
-                     & (F.col("country") == F.col("prev2_country"))).cast("double"))
-    return (dominant.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("active_days"),
-                 F.coalesce(F.avg(is_switch), F.lit(0.0)).alias("country_switch_rate"),
-                 F.coalesce(F.avg(is_alt), F.lit(0.0)).alias("country_alternation_rate")))
+def switch_indicators(country: Column, prev: Column, prev2: Column) -> tuple[Column, Column]:
+    """Per dominant day: did the country change from the day before, and is it an A-B-A return?
+
+    NULL where the earlier day does not exist, so averages run over n-1 and
+    n-2 day pairs.
+    """
+    is_switch = F.when(prev.isNotNull(), (country != prev).cast("double"))
+    is_alt = F.when(prev2.isNotNull(), ((country != prev) & (country == prev2)).cast("double"))
+    return is_switch, is_alt
 
 
-def entropy_features(days: DataFrame) -> DataFrame:
-    """Entropy of the user's country-day shares.
+def entropy_columns(k: Column, total: Column, n_ln_n: Column) -> tuple[Column, Column, Column]:
+    """Entropy, normalized entropy and effective countries of a user's country-day shares.
 
-    With n the distinct days per country and T their sum, H = ln T - sum(n ln n) / T,
-    which equals -sum(p ln p) for p = n / T and needs a single aggregation.
+    With n the days seen per country, k the countries and T the sum of n,
+    H = ln T - sum(n ln n) / T equals -sum(p ln p) for p = n / T, so one
+    aggregation gives it.
     """
-    per_country = days.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_country.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("unique_countries"),
-        F.sum("n").alias("total_country_days"),
-        F.sum(F.col("n") * F.log(F.col("n"))).alias("_n_ln_n"))
-    k = F.col("unique_countries")
-    t = F.col("total_country_days").cast("double")
-    raw_h = F.log(t) - F.col("_n_ln_n") / t
+    t = total.cast("double")
+    raw_h = F.log(t) - n_ln_n / t
     h = F.when(k <= 1, F.lit(0.0)).otherwise(F.least(F.greatest(raw_h, F.lit(0.0)), F.log(k.cast("double"))))
     norm = F.when(k <= 1, F.lit(0.0)).otherwise(F.least(h / F.log(k.cast("double")), F.lit(1.0)))
     eff = F.least(F.greatest(F.exp(h), F.lit(1.0)), k.cast("double"))
-    return agg.select("user_id", "unique_countries", "total_country_days",
-                      h.alias("geo_entropy"), norm.alias("geo_entropy_norm"),
-                      eff.alias("effective_countries"))
+    return h, norm, eff
 
 
 def geo_flag(many: int = 4, spread: tuple[int, float] = (3, 0.7),
@@ -151,8 +142,43 @@ def geo_entropy_features(auth: DataFrame, content: DataFrame, blocks: DataFrame,
 
 
 def features_from_country_days(days: DataFrame, **flag_args) -> DataFrame:
-    """Entropy, switching rates and flag from located ``(user_id, day, country, events)``."""
-    features = entropy_features(days).join(switch_rates(dominant_daily_country(days)), "user_id")
+    """Entropy, switching rates and flag from located ``(user_id, day, country, events)``.
+
+    The country-day rows are hash-partitioned by user once and every feature
+    comes from one chain over that partitioning: windows per (user, day) pick
+    each day's dominant country (most events, ties alphabetical), windows per
+    (user, country) count the days seen in each country, a window per user
+    walks the dominant days in order, and one aggregate per user finishes.
+    None of these needs another shuffle, and the country-day rows are
+    computed once.  A user holds at most one row per day and country, so the
+    calendar bounds the rows of even the heaviest account.
+    """
+    by_user = days.select("user_id", "day", "country", "events").repartition("user_id")
+    in_day = Window.partitionBy("user_id", "day").orderBy(F.desc("events"), F.asc("country"))
+    in_country = Window.partitionBy("user_id", "country").orderBy("day")
+    whole_country = in_country.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Dominant rows first, in day order, so lag over them sees the previous dominant days.
+    dominant_days = Window.partitionBy("user_id").orderBy(F.desc("_dominant"), F.asc("day"))
+    marked = (by_user
+              .withColumn("_dominant", F.row_number().over(in_day) == 1)
+              .withColumn("_first_in_country", F.row_number().over(in_country) == 1)
+              .withColumn("_n", F.count(F.lit(1)).over(whole_country))
+              .withColumn("_prev", F.lag("country", 1).over(dominant_days))
+              .withColumn("_prev2", F.lag("country", 2).over(dominant_days)))
+    is_switch, is_alt = switch_indicators(F.col("country"), F.col("_prev"), F.col("_prev2"))
+    dominant = F.col("_dominant")
+    first = F.col("_first_in_country")
+    agg = marked.groupBy("user_id").agg(
+        F.count_if(first).alias("unique_countries"),
+        F.count(F.lit(1)).alias("total_country_days"),
+        F.sum(F.when(first, F.col("_n") * F.log(F.col("_n")))).alias("_n_ln_n"),
+        F.count_if(dominant).alias("active_days"),
+        F.coalesce(F.avg(F.when(dominant, is_switch)), F.lit(0.0)).alias("country_switch_rate"),
+        F.coalesce(F.avg(F.when(dominant, is_alt)), F.lit(0.0)).alias("country_alternation_rate"))
+    h, norm, eff = entropy_columns(F.col("unique_countries"), F.col("total_country_days"), F.col("_n_ln_n"))
+    features = agg.select("user_id", "unique_countries", "total_country_days", "active_days",
+                          h.alias("geo_entropy"), norm.alias("geo_entropy_norm"),
+                          eff.alias("effective_countries"), "country_switch_rate", "country_alternation_rate")
     return features.withColumn("geo_flag", geo_flag(**flag_args)).select(*FEATURE_COLUMNS)
 
 
