@@ -175,4 +175,5 @@ def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame,
     snapshot.write.mode("errorifexists").parquet(snapshot_path)
     written = spark.read.parquet(snapshot_path)
     summary = geo_cache_summary(written)
-    return summary.withColumn("new", F.lit(staged.count()))
+    located_count = staged.agg(F.count(F.lit(1))).scalar()
+    return summary.withColumn("new", located_count)

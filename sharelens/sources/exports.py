@@ -10,7 +10,7 @@ and lines are processed in parallel and a very large file is split by Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.functions.time import parse_iso_timestamp
@@ -31,6 +31,44 @@ KINDS = {
 }
 
 
+# One line of a hex-encoded file: whole bytes (two hex digits each) up to a
+# newline byte (0A).  \G anchors every match at the end of the previous one,
+# so a match never starts between the two digits of a byte.
+HEX_LINE = r"\G((?:[0-9A-F]{2})*?)0A"
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as its file system writes it in file listings (scheme included, no trailing slash)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def read_export_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Export files below ``root`` as rows ``(file_name, line_number, raw)``.
+
+    ``file_name`` is the path relative to ``root``; lines are split at each
+    newline byte and keep every other byte as stored (carriage returns and
+    invalid UTF-8 included), numbered from 1; a final newline ends the last
+    line rather than starting an empty one.  Each file is read whole by one
+    task, as export shards are; the lines then feed :func:`ingest_export`.
+    """
+    prefix = qualified_path(spark, root) + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root).select("path", "content"))
+    newline = F.unhex(F.lit("0A"))
+    content = F.col("content")
+    terminated = (F.when((F.length(content) == 0) | (F.substring(content, -1, 1) == newline), content)
+                  .otherwise(F.concat(content, newline)))
+    lines = F.regexp_extract_all(F.hex(terminated), F.lit(HEX_LINE), 1)
+    name = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")) \
+        .otherwise(F.col("path"))
+    return (files.select(name.alias("file_name"), F.posexplode(lines).alias("_pos", "_hex"))
+            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_number"),
+                    F.unhex(F.col("_hex")).alias("raw")))
+
+
 def decoded_text(raw: Column) -> Column:
     """Bytes as UTF-8 text, each invalid sequence replaced by U+FFFD, one trailing CR dropped."""
     text = F.make_valid_utf8(raw.cast("string"))

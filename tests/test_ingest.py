@@ -2,8 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
+
 from sharelens.sources import exports
 from sharelens.streaming import export_stream
+from tests.conftest import data_folder
 
 AUTH_HEADER = b"user_id,event_type,event_timestamp,ip_address,user_agent"
 CONTENT_HEADER = b"user_id,activity_timestamp,ip_address,user_agent"
@@ -71,3 +74,36 @@ def test_stream_late_header_and_restart(spark, scratch):
     assert got == want
     assert [r.line_number for r in export_stream.quarantined_lines(spark, out).collect()] in ([5, 3], [3, 5])
     assert [r.file_name for r in export_stream.rejected_files(spark, out).collect()] == [BAD]
+
+
+def write_files(root, lines, trailing_newline):
+    """Write rows (file_name, line_number, raw) as files below ``root``; returns the rows written."""
+    by_file = {}
+    for name, number, raw in lines:
+        by_file.setdefault(name, []).append((number, raw))
+    for i, (name, numbered) in enumerate(sorted(by_file.items())):
+        body = b"\n".join(raw for _, raw in sorted(numbered))
+        if trailing_newline(i):
+            body += b"\n"
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(body)
+
+
+def test_read_export_files_keeps_bytes(spark, scratch):
+    # Made-up lines: bytes 0x30 0xA1 read "30A1" in hex, which must not split.
+    odd = LINES + [(CONTENT, 4, b"u7,x\x30\xa1y"), (CONTENT, 5, b""), (CONTENT, 6, b"")]
+    write_files(scratch, odd, lambda i: i % 2 == 0)
+    got = sorted((r.file_name, r.line_number, bytes(r.raw)) for r in exports.read_export_files(spark, scratch).collect())
+    assert got == sorted(odd)
+
+
+def test_read_export_files_round_trip(spark, scratch):
+    table = pq.read_table(os.path.join(data_folder("sf0.01"), "export_lines.parquet")).to_pylist()
+    rows = [(r["file_name"], r["line_number"], r["raw"]) for r in table]
+    write_files(scratch, rows, lambda i: i % 3 != 0)
+    got = exports.read_export_files(spark, scratch)
+    assert sorted((r.file_name, r.line_number, bytes(r.raw)) for r in got.collect()) == sorted(rows)
+    want = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(exports.ingest_auth_export(got).collect()) == sorted(exports.ingest_auth_export(want).collect())
