@@ -113,6 +113,11 @@ def session_activity_features(spark: SparkSession, base: str) -> DataFrame:
     return ses.session_activity_features(t.exam_sessions, t.content_activity)
 
 
+def session_address_overlap(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ses.session_address_overlap(t.exam_sessions, t.content_activity)
+
+
 def concurrent_activity_report(spark: SparkSession, base: str) -> DataFrame:
     return ses.concurrent_activity_report(overlapping_exam_pairs(spark, base))
 

@@ -229,6 +229,31 @@ SESSION_ACTIVITY_FEATURES_SQL = "WITH " + _SESSIONS + "\nSELECT * FROM feats"
 OVERLAPPING_EXAM_PAIRS_SQL = "WITH " + _SESSIONS + "\nSELECT * FROM full_pairs"
 CONCURRENT_ACTIVITY_REPORT_SQL = "WITH " + _SESSIONS + """
 SELECT DISTINCT user_id FROM full_pairs WHERE start_within_10m AND different_device_pattern"""
+SESSION_ADDRESS_OVERLAP_SQL = "WITH " + _SESSIONS + r""",
+addr AS (
+  SELECT DISTINCT s.exam_session_id,
+         NULLIF(regexp_replace(split_part(a.ip_address, '|', 1), '^\s+|\s+$', '', 'g'), '') AS public_ip
+  FROM fin2 s JOIN content_activity a ON a.user_id = s.user_id
+   AND a.activity_timestamp >= s.started_at AND a.activity_timestamp <= s.finished_at
+  WHERE s.finished_at IS NOT NULL),
+addr2 AS (SELECT * FROM addr WHERE public_ip IS NOT NULL),
+n AS (SELECT exam_session_id, count(*) AS n FROM addr2 GROUP BY 1),
+sh AS (
+  SELECT p.session1, p.session2, count(*) AS shared FROM pairs p
+  JOIN addr2 a1 ON a1.exam_session_id = p.session1
+  JOIN addr2 a2 ON a2.exam_session_id = p.session2 AND a2.public_ip = a1.public_ip
+  GROUP BY 1, 2),
+x AS (
+  SELECT p.user_id, p.session1, p.session2, p.start_diff_min,
+         coalesce(n1.n, 0) AS i1, coalesce(n2.n, 0) AS i2, coalesce(sh.shared, 0) AS b
+  FROM pairs p LEFT JOIN sh ON sh.session1 = p.session1 AND sh.session2 = p.session2
+  LEFT JOIN n n1 ON n1.exam_session_id = p.session1
+  LEFT JOIN n n2 ON n2.exam_session_id = p.session2)
+SELECT user_id, session1, session2, start_diff_min, i1 AS public_ips_session1, i2 AS public_ips_session2,
+       b AS shared_public_ips,
+       CASE WHEN i1 + i2 - b > 0 THEN CAST(b AS DOUBLE) / (i1 + i2 - b) END AS address_jaccard,
+       i1 > 0 AND i2 > 0 AND b = 0 AS separate_networks
+FROM x"""
 OVERLAP_MANY_DEVICE_COUNT_SQL = "WITH " + _SESSIONS + """,
 u AS (SELECT DISTINCT user_id FROM full_pairs),
 d AS (SELECT user_id, count(DISTINCT split_part(user_agent, ',', 1)) AS n FROM content_activity GROUP BY 1)

@@ -49,6 +49,7 @@ CASES = {
     "many_device_users": (jobs.many_device_users, p.MANY_DEVICE_USERS_SQL),
     "session_activity_features": (jobs.session_activity_features, p.SESSION_ACTIVITY_FEATURES_SQL),
     "overlapping_exam_pairs": (jobs.overlapping_exam_pairs, p.OVERLAPPING_EXAM_PAIRS_SQL),
+    "session_address_overlap": (jobs.session_address_overlap, p.SESSION_ADDRESS_OVERLAP_SQL),
     "concurrent_activity_report": (jobs.concurrent_activity_report, p.CONCURRENT_ACTIVITY_REPORT_SQL),
     "overlap_many_device_count": (jobs.overlap_many_device_count, p.OVERLAP_MANY_DEVICE_COUNT_SQL),
     "clean_exam_sessions": (jobs.clean_exam_sessions, p.CLEAN_EXAM_SESSIONS_SQL),

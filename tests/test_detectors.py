@@ -222,3 +222,56 @@ def test_score_jumps_match_a_plain_ordering(spark):
     for sid, (user, prev, jump) in want.items():
         assert got[sid][0] == user and got[sid][1] == prev
         assert (got[sid][2] is None and jump is None) or math.isclose(got[sid][2], jump, abs_tol=1e-12)
+
+
+def test_session_address_overlap_matches_brute_force(spark):
+    import random
+    rng = random.Random(23)
+    exams = []
+    for sid in range(40):
+        user = rng.choice(["a", " a", "b", "c\t"])
+        start = ts(1, rng.randrange(8, 14), rng.choice([0, 15, 30, 45]))
+        end = None if rng.random() < 0.1 else start + dt.timedelta(minutes=rng.choice([20, 60, 150]))
+        status = rng.choice(["finished"] * 5 + ["abandoned"])
+        exams.append((sid, user, status, start, end, None))
+    addresses = ["1.1.1.1", " 1.1.1.1|10.0.0.1", "2.2.2.2", "3.3.3.3|", None, "", "  ", "|10.0.0.9"]
+    acts = []
+    for _ in range(600):
+        user = rng.choice(["a", "b", "c", " a"])
+        when = ts(1, 8) + dt.timedelta(minutes=rng.randrange(0, 9 * 60))
+        acts.append((user, when, rng.choice(addresses), "agent"))
+    for sid, user, status, start, end, _ in exams[:5]:
+        acts.append((user.strip(), start, "9.9.9.9", "agent"))
+        if end is not None:
+            acts.append((user.strip(), end, "8.8.8.8", "agent"))
+    got = {(r.session1, r.session2): r for r in sessions.session_address_overlap(
+        spark.createDataFrame(exams, EXAM_SCHEMA), spark.createDataFrame(acts, CONTENT_SCHEMA)).collect()}
+
+    fin = [(sid, u.strip(), s, e) for sid, u, st, s, e, _ in exams if st == "finished"]
+
+    def addrs(sid, user, start, end):
+        if end is None:
+            return set()
+        out = set()
+        for u, when, ip, _ in acts:
+            if u == user and start <= when <= end and ip is not None:
+                text = ip.split("|")[0].strip()
+                if text:
+                    out.add(text)
+        return out
+
+    want = {}
+    for i in fin:
+        for j in fin:
+            if i[1] == j[1] and (i[2], i[0]) < (j[2], j[0]) and i[3] is not None and j[2] < i[3]:
+                a1, a2 = addrs(*i), addrs(*j)
+                union = a1 | a2
+                want[(i[0], j[0])] = (len(a1), len(a2), len(a1 & a2),
+                                      len(a1 & a2) / len(union) if union else None,
+                                      bool(a1) and bool(a2) and not (a1 & a2))
+    assert want and got.keys() == want.keys()
+    for key, (n1, n2, both, jac, separate) in want.items():
+        r = got[key]
+        assert (r.public_ips_session1, r.public_ips_session2, r.shared_public_ips, r.separate_networks) == \
+            (n1, n2, both, separate)
+        assert (r.address_jaccard is None and jac is None) or math.isclose(r.address_jaccard, jac)

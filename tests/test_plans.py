@@ -13,7 +13,8 @@ JOB_NAMES = [
     "describe_ip_ratios", "rank_ip_users", "activity_by_weekday", "addresses_per_user_histogram",
     "events_per_user_box_stats", "approx_event_quantiles", "registration_density", "table_profile",
     "locate_cities", "refresh_geo_cache", "decode_geo_responses", "ingest_auth_export",
-    "export_header_check", "account_sharing_scorecard",
+    "export_header_check", "account_sharing_scorecard", "session_address_overlap", "address_sharing_users",
+    "registration_travel_gap", "score_jumps",
 ]
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
