@@ -388,14 +388,17 @@ def account_sharing_scorecard(spark: SparkSession, base: str) -> DataFrame:
     Study activity, the largest log, is reduced once to a checkpointed
     per-user-day-address-device summary that feeds the geographic, device,
     handoff and user-list parts; only the exam-window join reads raw rows.
+    The address-days of both logs are checkpointed as well, since the
+    address lookup reads them twice.
     """
     t = _tables(spark, base)
     summary = materialize(sc.content_summary(t.content_activity))
     content_daily = (summary.filter(F.col("day").isNotNull() & F.col("public_ip").isNotNull())
                      .select("user_id", "day", "public_ip", "events"))
     auth_daily = geo.address_days(geo.log_events(t.auth_events, "event_timestamp", "auth"))
-    daily = (content_daily.unionByName(auth_daily)
-             .groupBy("user_id", "day", "public_ip").agg(F.sum("events").alias("events")))
+    # Read twice (distinct addresses to locate, then the join), so written once.
+    daily = materialize(content_daily.unionByName(auth_daily)
+                        .groupBy("user_id", "day", "public_ip").agg(F.sum("events").alias("events")))
     features = geo.features_from_country_days(geo.country_days_from_address_days(daily, t.geo_blocks))
     per_device = (summary.groupBy("user_id", "device")
                   .agg(F.min("first_ts").alias("first_seen"), F.max("last_ts").alias("last_seen")))
