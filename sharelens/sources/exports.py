@@ -45,18 +45,15 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def read_export_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Export files below ``root`` as rows ``(file_name, line_number, raw)``.
+def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
+    """Rows ``(file_name, line_number, raw)`` from ``(path, content)`` rows of whole files.
 
-    ``file_name`` is the path relative to ``root``; lines are split at each
+    ``file_name`` is ``path`` without ``prefix``; lines are split at each
     newline byte and keep every other byte as stored (carriage returns and
     invalid UTF-8 included), numbered from 1; a final newline ends the last
-    line rather than starting an empty one.  Each file is read whole by one
-    task, as export shards are; the lines then feed :func:`ingest_export`.
+    line rather than starting an empty one.  Works on batch and streaming
+    frames alike, as it is a projection of each file row.
     """
-    prefix = qualified_path(spark, root) + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(root).select("path", "content"))
     newline = F.unhex(F.lit("0A"))
     content = F.col("content")
     terminated = (F.when((F.length(content) == 0) | (F.substring(content, -1, 1) == newline), content)
@@ -69,6 +66,17 @@ def read_export_files(spark: SparkSession, root: str, pattern: str = "*.csv") ->
                     F.unhex(F.col("_hex")).alias("raw")))
 
 
+def read_export_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Export files below ``root`` as rows ``(file_name, line_number, raw)``; see :func:`lines_of_files`.
+
+    ``file_name`` is the path relative to ``root``.  Each file is read whole
+    by one task, as export shards are; the lines then feed :func:`ingest_export`.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root).select("path", "content"))
+    return lines_of_files(files, qualified_path(spark, root) + "/")
+
+
 def decoded_text(raw: Column) -> Column:
     """Bytes as UTF-8 text, each invalid sequence replaced by U+FFFD, one trailing CR dropped."""
     text = F.make_valid_utf8(raw.cast("string"))

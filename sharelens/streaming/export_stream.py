@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sharelens.sources.exports import KINDS, decode_lines, expected_header, split_fields
+from sharelens.sources.exports import (KINDS, decode_lines, expected_header, lines_of_files,
+                                       qualified_path, split_fields)
 from sharelens.functions.time import parse_iso_timestamp
 from sharelens.session import path_exists
 
@@ -30,6 +31,14 @@ EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("raw", T.BinaryType()),
 ])
 
+# Columns of Spark's binaryFile source: one row per whole file.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 UNIFIED_COLUMNS = ["source", "file_name", "line_number", "user_id", "event_type", "ts",
                    "ip_address", "user_agent"]
 
@@ -131,6 +140,26 @@ def start_export_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     return writer.start()
 
 
+def start_export_file_stream(spark: SparkSession, files_dir: str, out_dir: str, checkpoint_dir: str,
+                             available_now: bool = True, pattern: str = "*.csv",
+                             max_files_per_trigger: int | None = None):
+    """Start the ingest stream over raw export CSV files landing below ``files_dir``.
+
+    Each new file is read whole and split into numbered lines (file names
+    relative to ``files_dir``), then handled exactly like stored lines.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(files_dir).select("path", "content")
+    lines = lines_of_files(files, qualified_path(spark, files_dir) + "/")
+    writer = (lines.writeStream.foreachBatch(ExportIngest(out_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """All typed rows written so far by the stream."""
     schema = T.StructType([f for f in LINE_SCHEMA.fields if f.name in UNIFIED_COLUMNS])

@@ -107,3 +107,29 @@ def test_read_export_files_round_trip(spark, scratch):
     assert sorted((r.file_name, r.line_number, bytes(r.raw)) for r in got.collect()) == sorted(rows)
     want = spark.createDataFrame(rows, SCHEMA)
     assert sorted(exports.ingest_auth_export(got).collect()) == sorted(exports.ingest_auth_export(want).collect())
+
+
+def test_file_stream_matches_batch_ingest(spark, scratch):
+    files = os.path.join(scratch, "files")
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+    first = [r for r in LINES if r[0] in (GOOD, BAD)]
+    later = [r for r in LINES if r[0] == CONTENT] + [
+        ("exports/auth_events/2025-11-02/shard-9.csv", 1, AUTH_HEADER),
+        ("exports/auth_events/2025-11-02/shard-9.csv", 2, b"u8,signIn,2025-11-04T00:00:00Z,1.2.3.4,ua")]
+    write_files(files, first, lambda i: True)
+    export_stream.start_export_file_stream(spark, files, out, ckpt).awaitTermination()
+    assert export_stream.ingested_events(spark, out).count() == 3
+    write_files(files, later, lambda i: i == 0)
+    # A restart with files already ingested must not repeat them.
+    export_stream.start_export_file_stream(spark, files, out, ckpt).awaitTermination()
+    export_stream.start_export_file_stream(spark, files, out, ckpt).awaitTermination()
+    got = sorted((r.source, r.file_name, r.line_number, r.user_agent)
+                 for r in export_stream.ingested_events(spark, out).collect())
+    batch = spark.createDataFrame(first + later, SCHEMA)
+    want = sorted([("auth", r.file_name, r.line_number, r.user_agent)
+                   for r in exports.ingest_auth_export(batch).collect()]
+                  + [("content", r.file_name, r.line_number, r.user_agent)
+                     for r in exports.ingest_content_export(batch).collect()])
+    assert got == want and len(want) == 5
+    assert [r.file_name for r in export_stream.rejected_files(spark, out).collect()] == [BAD]
