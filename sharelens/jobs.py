@@ -418,3 +418,9 @@ def account_sharing_scorecard(spark: SparkSession, base: str) -> DataFrame:
         dev.many_device_users(t.content_activity, summary=devices),
         ho.handoff_risk_report(t.content_activity, t.exam_sessions, t.study_plans, dates=dates),
     )
+
+
+def flag_rates_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """How often each signup channel's users are flagged, overall and per detector."""
+    t = _tables(spark, base)
+    return sc.flag_rates_by_channel(account_sharing_scorecard(spark, base), t.user_metadata)

@@ -14,7 +14,7 @@ JOB_NAMES = [
     "events_per_user_box_stats", "approx_event_quantiles", "registration_density", "table_profile",
     "locate_cities", "refresh_geo_cache", "decode_geo_responses", "ingest_auth_export",
     "export_header_check", "account_sharing_scorecard", "session_address_overlap", "address_sharing_users",
-    "registration_travel_gap", "score_jumps",
+    "registration_travel_gap", "score_jumps", "flag_rates_by_channel",
 ]
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]

@@ -29,3 +29,41 @@ def test_scorecard_matches_detectors(spark):
         assert [r.geo, r.travel, r.concurrent, r.turnover, r.many_devices, r.handoff, r.zombie] == flags, u
         assert r.n_flags == sum(flags)
         assert abs(r.max_travel_confidence - travel.get(u, 0.0)) < 1e-9
+
+
+def test_flag_rates_by_channel_match_the_scorecard(spark):
+    from sharelens.plans import scorecard
+    for scale in ("sf0.001", "odd"):
+        base = data_folder(scale)
+        card = jobs.account_sharing_scorecard(spark, base)
+        regs = spark.read.parquet(f"{base}/user_metadata.parquet")
+        got = {r.signup_channel: r for r in scorecard.flag_rates_by_channel(card, regs).collect()}
+        latest = {}
+        for r in regs.collect():
+            if r.user_id is not None:
+                key = (r.registered_at, r.signup_channel)
+                if r.user_id not in latest or _later(key, latest[r.user_id]):
+                    latest[r.user_id] = key
+        rows = {r.user_id: r for r in card.collect()}
+        want = {}
+        for user in set(rows) | set(latest):
+            channel = latest[user][1] if user in latest else None
+            w = want.setdefault(channel, [0, 0] + [0] * len(scorecard.FLAGS))
+            w[0] += 1
+            r = rows.get(user)
+            if r is not None:
+                w[1] += r.n_flags > 0
+                for i, f in enumerate(scorecard.FLAGS):
+                    w[2 + i] += bool(r[f])
+        assert set(got) == set(want)
+        for channel, w in want.items():
+            g = got[channel]
+            assert [g.users, g.flagged_users] + [g[f + "_users"] for f in scorecard.FLAGS] == w
+            assert abs(g.flagged_share - w[1] / w[0]) < 1e-12
+
+
+def _later(a, b):
+    """Struct order with NULLs first, as Spark compares (registered_at, signup_channel)."""
+    def key(v):
+        return tuple((x is not None, x) for x in v)
+    return key(a) > key(b)
