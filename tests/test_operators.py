@@ -1,6 +1,7 @@
 """Operators that replace naive plans agree with brute force on random inputs."""
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import Window
@@ -81,3 +82,36 @@ def test_histogram_edges(spark):
     assert len(single) == 30 and sum(r["count"] for r in single) == 1
     assert min(r.bin_low for r in single) == 4.5
     assert histogram(spark, spark.createDataFrame([], "v double"), "v").count() == 0
+
+
+def brute_force_histogram(values, bins):
+    """Equal-width bins computed row by row, as the histogram operator defines them."""
+    values = [v for v in values if v is not None]
+    if not values:
+        return []
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    counts = [0] * bins
+    for v in values:
+        counts[min(int(math.floor((v - lo) / width)) + 1, bins) - 1] += 1
+    return counts
+
+
+def test_histogram_matches_brute_force(spark):
+    rng = random.Random(29)
+    values = [rng.choice([None, 0.0, 1.0, 2.5, rng.random() * 10]) for _ in range(500)] + [10.0, 10.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r["count"] for r in histogram(spark, df, "v", bins=7).orderBy("bin").collect()]
+    assert got == brute_force_histogram(values, 7)
+
+
+def test_travel_histogram_matches_its_report(spark):
+    from sharelens import jobs
+    from tests.conftest import data_folder
+    base = data_folder("sf0.001")
+    scores = [r.confidence_score for r in jobs.impossible_travel_report(spark, base).collect()
+              if r.confidence_score is not None and r.confidence_score > 0]
+    got = [r["count"] for r in jobs.travel_confidence_histogram(spark, base).orderBy("bin").collect()]
+    assert got == brute_force_histogram(scores, 30)
