@@ -62,8 +62,9 @@ def countries_per_user_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def user_country_breakdown(spark: SparkSession, base: str, k: int = 9) -> DataFrame:
     t = _tables(spark, base)
-    features = geo_entropy_features(spark, base)
-    return geo.user_country_breakdown(t.auth_events, t.content_activity, t.geo_blocks, features, k)
+    # The located country-days feed both the features and the breakdown: written once.
+    days = materialize(geo.country_days(t.auth_events, t.content_activity, t.geo_blocks))
+    return geo.user_country_breakdown(days, geo.features_from_country_days(days), k)
 
 
 def dominant_daily_country(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from sharelens.functions.ip import has_internal, internal_part, public_part
 from sharelens.functions.time import in_month, utc_date, utc_hour, whole_days
 from sharelens.operators.ranking import top_n
 from sharelens.operators.stats import describe
+from sharelens.session import materialize
 
 FAILED = "signInFailed"
 FORGOT = "forgotPassword"
@@ -29,11 +30,13 @@ def daily_event_counts(auth: DataFrame) -> DataFrame:
     """Events per UTC date and event type, zero-filled over the types seen anywhere.
 
     Event types form a small fixed vocabulary, so their sorted set is one
-    scalar value that each date row expands; no join enumerates pairs.
+    scalar value that each date row expands; no join enumerates pairs.  The
+    per-date counts are read three times (types, dates, values), so they are
+    written once and the log is scanned once.
     """
     rows = auth.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull())
-    counts = rows.groupBy(utc_date(F.col("event_timestamp")).alias("date"), "event_type") \
-        .agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(rows.groupBy(utc_date(F.col("event_timestamp")).alias("date"), "event_type")
+                         .agg(F.count(F.lit(1)).alias("count")))
     all_types = counts.agg(F.array_sort(F.collect_set("event_type"))).scalar()
     grid = counts.select("date").distinct().select("date", F.explode(all_types).alias("event_type"))
     return (grid.join(counts, ["date", "event_type"], "left")

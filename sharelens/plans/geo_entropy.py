@@ -202,6 +202,8 @@ def geo_flag_summary(features: DataFrame) -> DataFrame:
 def geo_score_top(features: DataFrame, n: int = 20,
                   weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> DataFrame:
     """Top-n users by a combined score of spread, country count relative to the maximum, and alternation."""
+    # Read twice (the population maximum, then the ranking): written once.
+    features = materialize(features)
     max_k = features.agg(F.max("unique_countries")).scalar()
     scored = features.withColumn(
         "geo_score",
@@ -218,12 +220,14 @@ def countries_per_user_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("unique_countries").agg(F.count(F.lit(1)).alias("users"))
 
 
-def user_country_breakdown(auth: DataFrame, content: DataFrame, blocks: DataFrame,
-                           features: DataFrame, k: int = 9) -> DataFrame:
-    """Events per country for the smallest user id seen in exactly ``k`` countries."""
+def user_country_breakdown(days: DataFrame, features: DataFrame, k: int = 9) -> DataFrame:
+    """Events per country for the smallest user id seen in exactly ``k`` countries.
+
+    ``days`` are the located ``(user_id, day, country, events)`` rows the
+    features were computed from.
+    """
     chosen = (features.filter(F.col("unique_countries") == k)
               .agg(F.min("user_id").alias("user_id"))
               .filter(F.col("user_id").isNotNull()))
-    days = country_days(auth, content, blocks)
     return (days.join(F.broadcast(chosen), "user_id")
             .groupBy("user_id", "country").agg(F.sum("events").alias("events")))
