@@ -114,7 +114,9 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30,
     lo, hi = edges.getField("lo"), edges.getField("hi")
     width = (hi - lo) / bins
     bin_of = F.least(F.floor((F.col("_v") - lo) / width) + 1, F.lit(bins)).cast("int")
-    counts = freq.groupBy(bin_of.alias("bin")).agg(F.sum("_n").alias(count_name))
+    # The bin is projected first, so the grouping key is a plain column and
+    # not an expression holding the edge subqueries.
+    counts = freq.select(bin_of.alias("bin"), "_n").groupBy("bin").agg(F.sum("_n").alias(count_name))
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
             .filter(lo.isNotNull()))
     return (grid.join(counts, "bin", "left")

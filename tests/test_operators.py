@@ -115,3 +115,16 @@ def test_travel_histogram_matches_its_report(spark):
               if r.confidence_score is not None and r.confidence_score > 0]
     got = [r["count"] for r in jobs.travel_confidence_histogram(spark, base).orderBy("bin").collect()]
     assert got == brute_force_histogram(scores, 30)
+
+
+def test_summaries_without_adaptive_execution(spark):
+    from sharelens.operators.stats import box_stats, describe
+    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (4.0,), (None,)], "v double")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert [r["count"] for r in histogram(spark, df, "v", bins=3).orderBy("bin").collect()] == [1, 1, 2]
+        assert box_stats(df, "v").collect()[0].users == 4
+        assert describe(df, ["v"]).collect()[0].median == 3.0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
