@@ -144,6 +144,8 @@ def rank_ip_users(ratios: DataFrame) -> DataFrame:
         ("highest_internal_ratio", "internal_to_public_ratio", False, 10),
         ("lowest_internal_ratio", "internal_to_public_ratio", True, 10),
     ]
+    # Four rankings read the per-user ratios: written once, so the log is scanned once.
+    ratios = materialize(ratios)
     out = None
     for name, measure, ascending, n in lists:
         v = F.col(measure).cast("double")
