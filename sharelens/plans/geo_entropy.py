@@ -5,8 +5,9 @@ account with millions of rows becomes one row per address-day before any
 join.  Only the distinct addresses are located (longest-prefix join), the
 located day rows are rolled up to ``(user, day, country, events)``, and both
 the entropy and the day-to-day switching features are computed from that
-one aggregate.  Per-user windows then run over at most one row per active
-day, which the calendar bounds, so a heavy account cannot overload a task.
+one aggregate, partitioned by user once.  Per-user windows then run over at
+most one row per active day and country, which the calendar bounds, so a
+heavy account cannot overload a task.
 """
 
 from __future__ import annotations
