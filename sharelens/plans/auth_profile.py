@@ -68,12 +68,18 @@ def top_failure_days(auth: DataFrame, year: int = 2025, month: int = 11, n: int
 
 
 def peak_failure_day_hours(auth: DataFrame, year: int = 2025, month: int = 11) -> DataFrame:
-    """Failures per UTC hour on the month's worst day."""
-    worst = top_failure_days(auth, year, month, 1).select("date")
-    fails = month_failures(auth, year, month).withColumn("date", utc_date(F.col("event_timestamp")))
-    return (fails.join(F.broadcast(worst), "date", "left_semi")
-            .groupBy("date", utc_hour(F.col("event_timestamp")).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("failures")))
+    """Failures per UTC hour on the month's worst day (most failures, ties to the earlier date).
+
+    The month's failures are counted once per (date, hour), at most 31 x 24
+    rows written once; the worst day and its hours both come from them.
+    """
+    ts = F.col("event_timestamp")
+    hourly = materialize(month_failures(auth, year, month)
+                         .groupBy(utc_date(ts).alias("date"), utc_hour(ts).alias("hour"))
+                         .agg(F.count(F.lit(1)).alias("failures")))
+    per_day = hourly.groupBy("date").agg(F.sum("failures").alias("failures"))
+    worst = top_n(per_day, [F.desc("failures"), F.asc("date")], 1).select("date")
+    return hourly.join(F.broadcast(worst), "date", "left_semi").select("date", "hour", "failures")
 
 
 def top_failure_users(auth: DataFrame, year: int = 2025, month: int = 11, n: int = 20) -> DataFrame:
