@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import packing, token_counts, token_store
+from sharelens.llm import near_dedup, packing, quality, repeats, token_counts, token_store
 from sharelens.llm.tokens import tokenizer_file
 from sharelens.session import new_run_dir
 
+#: Documents that score less are taken for junk.
+QUALITY_BAR = 0.3
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -31,3 +34,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens dealt out to training sequences of at most 2048."""
     pieces = packing.pack_examples(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def held_out() -> Column:
+    """Documents whose labels no model learns from: a fifth, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.RuleModel:
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return quality.learn_rules(documents(spark, folder), labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by rules learnt from the labels that are not held out."""
+    docs = documents(spark, folder).select("doc_id", "text", held_out().alias("held_out"))
+    return quality_model(spark, folder).score(docs).drop("text") \
+        .withColumn("predicted", (F.col("score") >= QUALITY_BAR).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicates of every document, on four-word shingles, and which one to keep."""
+    return near_dedup.near_duplicates(documents(spark, folder), size=4)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words or more that an earlier one holds."""
+    return repeats.remove_repeats(documents(spark, folder)) \
+        .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
