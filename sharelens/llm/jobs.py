@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import near_dedup, packing, quality, repeats, token_counts, token_store
+from sharelens.llm import decontaminate, near_dedup, packing, quality, repeats, token_counts, token_store
 from sharelens.llm.tokens import tokenizer_file
 from sharelens.session import new_run_dir
 
@@ -62,3 +62,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words or more that an earlier one holds."""
     return repeats.remove_repeats(documents(spark, folder)) \
         .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that copy benchmark items, literally or edited, with the passage and its score."""
+    return decontaminate.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
