@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import decontaminate, near_dedup, packing, quality, repeats, token_counts, token_store
+from sharelens.llm import decontaminate, fingerprints, near_dedup, packing, quality, repeats, token_counts, token_store
 from sharelens.llm.tokens import tokenizer_file
 from sharelens.session import new_run_dir
 
@@ -67,3 +67,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that copy benchmark items, literally or edited, with the passage and its score."""
     return decontaminate.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, compared with that of an edited copy and of the next document."""
+    return fingerprints.compare_edits(documents(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sharelens.llm.text_words import SLICE_BYTES, slices
@@ -27,3 +28,12 @@ def with_text_results(df: DataFrame, text: str, results: str, work: Callable[[pa
             yield pa.RecordBatch.from_arrays(columns, names + added.names)
 
     return df.select(*names, text).mapInArrow(run, T.StructType(kept + list(added)))
+
+
+def id_range(df: DataFrame, column: str, ranges: int) -> Column:
+    """Number of the range of ``column`` that a row is in; ranges are in order and hold about as many rows each."""
+    marks = [i / ranges for i in range(1, ranges)]
+    cuts = sorted({int(c) for c in df.approxQuantile(column, marks, 0.1 / ranges)}) if marks else []
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(column)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sharelens.llm.rows import with_text_results
+from sharelens.llm.rows import id_range, with_text_results
 from sharelens.llm.tokens import text_encoder
 
 SEGMENT_BYTES = 1 << 20
@@ -79,10 +79,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end: int = 1
 
     frames = with_text_results(docs, "text", "n_tokens long, frame binary", compress)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if total and parts > 1 else []
-    part = F.size(F.filter(F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
     # repartitionById places rows by this number itself, so parts are ranges of doc_id in order.
-    dealt = frames.withColumn("part", part.cast("int")).repartitionById(parts, "part").sortWithinPartitions("doc_id")
+    dealt = frames.withColumn("part", id_range(docs, "doc_id", parts)).repartitionById(parts, "part").sortWithinPartitions("doc_id")
 
     kinds = to_arrow_schema(StructType.fromDDL(SEGMENT))
 
