@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import decontaminate, fingerprints, near_dedup, packing, quality, repeats, token_counts, token_store
+from sharelens.llm import decontaminate, fingerprints, line_dedup, near_dedup, packing, quality, repeats, token_counts, token_store
 from sharelens.llm.tokens import tokenizer_file
 from sharelens.session import new_run_dir
 
@@ -72,3 +72,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, compared with that of an edited copy and of the next document."""
     return fingerprints.compare_edits(documents(spark, folder))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line, but for one character at most."""
+    return line_dedup.repeated_lines(documents(spark, folder))
