@@ -8,11 +8,10 @@ low-order bits of each value are kept, and chance agreement is taken off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharelens.llm.expressions import let
 from sharelens.llm.rows import id_range
 
 WORDS = 5
@@ -21,11 +20,6 @@ BINS = 1 << BIN_BITS
 CHANCE = 1 / 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def bin_of(value: Column) -> Column:
     return F.shiftright(value, 64 - BIN_BITS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm.components import connected
-from sharelens.llm.fingerprints import let
+from sharelens.llm.expressions import let
 from sharelens.llm.storage import stored
 
 EDITS, PARTS = 1, 4

@@ -12,34 +12,34 @@ import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sharelens.llm.expressions import let
 from sharelens.session import materialize
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÄÖÜÀÂÇÈÉÊÍÑÓÚ"
-MARKS = "!\"#$%&()*+/:;<=>?@[\\]^_`{|}~"
+CAPITALS = "[A-ZÀ-ÖØ-Þ]"
+MARKS = r"[!-+/:-@\[-`{-~]"
+STATISTICS = ["length", "capitals", "marks", "word_length", "distinct_words", "distinct_words_per_root"]
 SPLIT = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.M)
 
 Rule = tuple[tuple[str, str, float], ...]
 
 
-def text_statistics(text: str) -> dict[str, Column]:
-    """Statistics of a whole text; null counts as empty."""
+def text_statistics(text: str) -> Column:
+    """The values of STATISTICS for a whole text, in an array; null counts as empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
     length = F.greatest(F.length(whole), F.lit(1))
-    words = F.split(F.translate(whole, "\n\t", "  "), " ")
-    share = lambda chars: 1 - F.length(F.translate(whole, chars, "")) / length
-    return {
-        "stat_length": F.length(whole).cast("double"),
-        "stat_capitals": F.when(whole == "", 0.0).otherwise(share(CAPITALS)),
-        "stat_marks": F.when(whole == "", 0.0).otherwise(share(MARKS)),
-        "stat_digits": F.when(whole == "", 0.0).otherwise(share("0123456789")),
-        "stat_word_length": length / F.size(words),
-        "stat_distinct_words": F.size(F.array_distinct(words)) / F.size(words),
-        "stat_distinct_per_root": F.size(F.array_distinct(words)) / F.sqrt(F.size(words)),
-    }
+
+    def share(kind: str) -> Column:
+        return F.regexp_count(whole, F.lit(kind)) / length
+
+    def with_words(sizes: Column) -> Column:
+        return F.array(F.length(whole).cast("double"), share(CAPITALS), share(MARKS),
+                       length / sizes["all"], sizes["distinct"] / sizes["all"], sizes["distinct"] / F.sqrt(sizes["all"]))
+
+    return let(let(F.split(whole, " "), lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct"))), with_words)
 
 
 @dataclass(frozen=True)
@@ -51,26 +51,29 @@ class RuleModel:
 
     def score(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Add the probability of good quality, from the text alone."""
-        stats = text_statistics(text)
-        odds = F.lit(self.bias)
-        for rule, weight in self.rules:
-            odds = odds + F.when(holds(rule), weight).otherwise(0.0)
-        return docs.withColumns(stats).withColumn(name, 1 / (1 + F.exp(-odds))).drop(*stats)
+        def weigh(stats: Column) -> Column:
+            odds = F.lit(self.bias)
+            for rule, weight in self.rules:
+                odds = odds + F.when(holds(rule, stats), weight).otherwise(0.0)
+            return 1 / (1 + F.exp(-odds))
+
+        return docs.withColumn(name, let(text_statistics(text), weigh))
 
 
-def holds(rule: Rule) -> Column:
+def holds(rule: Rule, stats: Column) -> Column:
     test = F.lit(True)
     for name, sign, bound in rule:
-        test = test & (F.col(name) <= bound if sign == "<=" else F.col(name) > bound)
+        value = stats[STATISTICS.index(name)]
+        test = test & (value <= bound if sign == "<=" else value > bound)
     return test
 
 
-def tree_paths(description: str, names: list[str]) -> list[Rule]:
+def tree_paths(description: str) -> list[Rule]:
     """Every path of a described forest, down to each depth, once."""
     paths, above = {}, []
     for indent, feature, sign, bound in SPLIT.findall(description):
         above = [(depth, test) for depth, test in above if depth < len(indent)]
-        above.append((len(indent), (names[int(feature)], sign, float(bound))))
+        above.append((len(indent), (STATISTICS[int(feature)], sign, float(bound))))
         paths[tuple(sorted(test for _, test in above))] = None
     return list(paths)
 
@@ -84,18 +87,15 @@ def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", text
     """
     chosen = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "label").limit(sample)  # small enough to broadcast
-    stats = text_statistics(text)
-    names = list(stats)
-    known = materialize(docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select("label", *[c.alias(n) for n, c in stats.items()]))
+    known = materialize(docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select("label", text_statistics(text).alias("values")))
     seen = known.agg(F.count("label").alias("n"), F.sum("label").alias("good")).first()
     if not seen.n or seen.good in (0, seen.n):
         share = min(max((seen.good or 0) / seen.n, 0.001), 0.999) if seen.n else 0.5
         return RuleModel(math.log(share / (1 - share)))
-    rows = VectorAssembler(inputCols=names, outputCol="stats").transform(known)
+    rows = known.select("label", array_to_vector("values").alias("stats"))
     forest = RandomForestClassifier(featuresCol="stats", numTrees=trees, maxDepth=depth, seed=7).fit(rows)
-    rules = tree_paths(forest.toDebugString, names)
-    flagged = known.select("label", *[holds(r).cast("double").alias(f"r{i}") for i, r in enumerate(rules)])
-    held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="rules").transform(flagged)
+    rules = tree_paths(forest.toDebugString)
+    held = known.select("label", array_to_vector(F.array(*[holds(r, F.col("values")).cast("double") for r in rules])).alias("rules"))
     fit = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=60,
                              standardization=False).fit(held)
     kept = tuple((r, float(w)) for r, w in zip(rules, fit.coefficients) if w)
