@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sharelens.llm.hash_filter import build_filter, may_hold
 from sharelens.llm.storage import stored
-from sharelens.llm.text_words import Words, mix, slices, span_hashes, split_words
+from sharelens.llm.text_words import Words, slices, span_hashes, split_words
 
 #: Words in the runs that anchors are chosen from.
 SEED = 20
@@ -36,7 +36,8 @@ def anchored_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def document_key(doc_ids: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return mix(anchors + mix(doc_ids.astype(np.uint64)))
+    """What the filter holds of an anchor in a document."""
+    return anchors ^ doc_ids.astype(np.uint64)
 
 
 def find_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -63,11 +64,10 @@ def find_spans(docs: DataFrame, window: int) -> DataFrame:
             ids = part.column("doc_id").to_numpy()[doc[lead]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(anchors[at][lead].view(np.int64)), pa.array(spans[lead].view(np.int64)),
-                 pa.array((count[lead] + window - 1).astype(np.int32)), firsts,
-                 pa.array(document_key(ids, anchors[at][lead]).view(np.int64))],
-                ["doc_id", "anchor", "span", "length", "firsts", "key"])
+                 pa.array((count[lead] + window - 1).astype(np.int32)), firsts],
+                ["doc_id", "anchor", "span", "length", "firsts"])
 
-    return docs.mapInArrow(run, "doc_id long, anchor long, span long, length int, firsts array<int>, key long")
+    return docs.mapInArrow(run, "doc_id long, anchor long, span long, length int, firsts array<int>")
 
 
 def find_windows(docs: DataFrame, window: int, wanted) -> DataFrame:
@@ -128,8 +128,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, text: str = "text") -> Dat
 
     differing = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("least").alias("low"), F.max("least").alias("high")) \
         .where("kinds > 1 and low < high").select("anchor")
-    leading = contents.join(differing, "anchor").select("anchor", "span", F.col("least").alias("doc_id"))
-    wanted = spark.sparkContext.broadcast(build_filter(spans.join(leading, ["anchor", "span", "doc_id"], "left_semi"), F.col("key")))
+    wanted = spark.sparkContext.broadcast(build_filter(contents.join(differing, "anchor"), F.col("anchor").bitwiseXOR(F.col("least"))))
     windows = stored(find_windows(docs, window, wanted), "windows")
     least = windows.groupBy("span").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     single = windows.join(least, "span").where("doc_id > low").select("doc_id", "first", F.lit(window).alias("length"))
