@@ -24,11 +24,11 @@ _WHITESPACE = " \t\n\r\f\x0b"
 
 # One decimal IPv4 octet 0-255 without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 _HEX = r"[0-9a-f]{1,4}"
-IPV6_FULL_RE = rf"^({_HEX}:){{7}}{_HEX}$"
-IPV6_COMPRESSED_RE = rf"^(({_HEX}:){{0,6}}{_HEX})?::(({_HEX}:){{0,6}}{_HEX})?$"
+IPV6_FULL_RE = rf"^({_HEX}:){{7}}{_HEX}\z"
+IPV6_COMPRESSED_RE = rf"^(({_HEX}:){{0,6}}{_HEX})?::(({_HEX}:){{0,6}}{_HEX})?\z"
 
 # IPv4 networks that are not globally reachable, as (first, last) addresses:
 # 0/8, 10/8, 100.64/10, 127/8, 169.254/16, 172.16/12, 192.0.0/24 (but .9 and
@@ -160,7 +160,8 @@ def _fold_groups(groups: Column) -> Column:
 
 
 def _is_ipv6(text: Column) -> Column:
-    return text.rlike(IPV6_FULL_RE) | text.rlike(IPV6_COMPRESSED_RE)
+    groups = F.size(F.array_remove(F.split(text, ":"), ""))
+    return text.rlike(IPV6_FULL_RE) | (text.rlike(IPV6_COMPRESSED_RE) & (groups <= 7))
 
 
 def ip_family(col: Column) -> Column:

@@ -26,7 +26,7 @@ from sharelens.plans import sessions as ses
 from sharelens.plans import table_profile as tp
 from sharelens.plans import travel as tr
 from sharelens.functions.keys import clean_user_id
-from sharelens.session import ensure_utc, materialize, new_run_dir
+from sharelens.session import ensure_utc, is_file, materialize, new_run_dir
 from sharelens.sources import exports
 from sharelens.sources.tables import PROJECT_TABLES, Tables, table_path
 from sharelens.streaming import export_stream
@@ -370,7 +370,7 @@ def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     run = new_run_dir(spark, "export_stream")
     source = table_path(base, "export_lines")
-    if os.path.isfile(source):
+    if is_file(spark, source):
         query = export_stream.start_export_stream(
             spark, os.path.dirname(source), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
             path_glob=os.path.basename(source))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharelens.session import materialize
+
 
 def top_n(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ranks 1..n.
@@ -26,8 +28,10 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     The frame is range-partitioned by the sort; each partition numbers its own
     rows, and a partition's offset is the running total of the row counts of
     the partitions before it (one row per partition, so that window is tiny).
+    The partitioned rows are written once: planned anew, the sort could draw
+    its boundaries elsewhere, and rows and offsets would no longer belong together.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -34,11 +34,11 @@ def daily_event_counts(auth: DataFrame) -> DataFrame:
     per-date counts are read three times (types, dates, values), so they are
     written once and the log is scanned once.
     """
-    rows = auth.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull())
+    rows = auth.filter(F.col("event_type").isNotNull())
     counts = materialize(rows.groupBy(utc_date(F.col("event_timestamp")).alias("date"), "event_type")
                          .agg(F.count(F.lit(1)).alias("count")))
     all_types = counts.agg(F.array_sort(F.collect_set("event_type"))).scalar()
-    grid = counts.select("date").distinct().select("date", F.explode(all_types).alias("event_type"))
+    grid = counts.select("date").filter(F.col("date").isNotNull()).distinct().select("date", F.explode(all_types).alias("event_type"))
     return (grid.join(counts, ["date", "event_type"], "left")
             .select("date", "event_type", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 

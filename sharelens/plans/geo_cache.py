@@ -9,14 +9,15 @@ is never overwritten, since a lazy plan must not rewrite the path it reads.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sharelens.functions.ip import normalize_ip, with_public_ipv4
+from sharelens.functions.ip import normalize_ip, strip_ws, with_public_ipv4
 from sharelens.operators.geolocate import longest_prefix_match
-from sharelens.session import path_exists
+from sharelens.session import list_folder, path_exists
 
 CACHE_COLUMNS = ["ip", "lat", "lon", "city", "country", "success", "cached_at"]
 
@@ -112,8 +113,8 @@ def decode_geo_responses(responses: DataFrame) -> DataFrame:
 
     Bodies that are empty, not a JSON array, or cut off decode to nothing.
     """
-    body = F.trim(F.col("body"))
-    parsed = F.when(body.startswith("["), F.from_json(F.col("body"), RESPONSE_SCHEMA))
+    body = strip_ws(F.col("body"))
+    parsed = F.when(body.startswith("["), F.from_json(body, RESPONSE_SCHEMA))
     items = responses.select("response_id", "requested_at", F.explode(parsed).alias("r"))
     ok = F.coalesce(F.col("r.status") == "success", F.lit(False))
     return (items.filter(F.col("r.query").isNotNull())
@@ -126,8 +127,8 @@ def decode_geo_responses(responses: DataFrame) -> DataFrame:
 
 def undecodable_responses(responses: DataFrame) -> DataFrame:
     """How many response bodies cannot be decoded as a JSON array."""
-    body = F.trim(F.col("body"))
-    parsed = F.when(body.startswith("["), F.from_json(F.col("body"), RESPONSE_SCHEMA))
+    body = strip_ws(F.col("body"))
+    parsed = F.when(body.startswith("["), F.from_json(body, RESPONSE_SCHEMA))
     return responses.agg(F.count_if(parsed.isNull()).alias("undecodable"))
 
 
@@ -148,17 +149,25 @@ def refresh_geo_cache(auth: DataFrame, content: DataFrame, cache: DataFrame, blo
     return current.unionByName(located.select(*CACHE_COLUMNS))
 
 
+def latest_snapshot(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest complete cache snapshot below ``out_dir``; None before the first."""
+    found = sorted(p for p in list_folder(spark, os.path.join(out_dir, "snapshots"))
+                   if path_exists(spark, os.path.join(p, "_SUCCESS")))
+    return found[-1] if found else None
+
+
 def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame, cache: DataFrame,
                       blocks: DataFrame, out_dir: str, limit: int | None = None) -> DataFrame:
     """Write a new cache snapshot below ``out_dir`` and return its summary.
 
     Newly located addresses are first appended to ``out_dir/located``; a run
     that stops after that step is resumed by the next one, which only locates
-    addresses missing from both the cache and ``located``.  The snapshot goes
-    to ``out_dir/snapshot`` (a fresh folder per run, the input is untouched).
+    addresses missing from both the cache and ``located``.  Of an address in
+    both, the later entry counts.  Every run writes a snapshot folder of its own,
+    which ``latest_snapshot`` finds once it is complete; the input is untouched.
     """
     located_path = os.path.join(out_dir, "located")
-    snapshot_path = os.path.join(out_dir, "snapshot")
+    snapshot_path = os.path.join(out_dir, "snapshots", f"{time.time_ns():020d}")
     current = read_geo_cache(cache)
     if path_exists(spark, located_path):
         staged = spark.read.parquet(located_path)
@@ -171,7 +180,7 @@ def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame,
     (locate_addresses(new, blocks).withColumn("cached_at", F.current_timestamp())
      .select(*CACHE_COLUMNS).write.mode("append").parquet(located_path))
     staged = spark.read.parquet(located_path)
-    snapshot = current.unionByName(staged.join(current.select("ip"), "ip", "left_anti"))
+    snapshot = read_geo_cache(current.unionByName(staged))
     snapshot.write.mode("errorifexists").parquet(snapshot_path)
     written = spark.read.parquet(snapshot_path)
     summary = geo_cache_summary(written)

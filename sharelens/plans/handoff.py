@@ -164,7 +164,7 @@ def volatility_report(report: DataFrame, std: float = 0.25, jump: float = 0.5) -
 def handoff_health_check(activity: DataFrame, plans: DataFrame, report: DataFrame) -> DataFrame:
     """Plan coverage by activity, feature maxima and missing target dates, as one row."""
     plan_users = clean_study_plans(plans).select("user_id").distinct()
-    active_users = activity.filter(F.col("user_id").isNotNull()).select("user_id")
+    active_users = activity.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     covered = plan_users.join(active_users, "user_id", "left_semi")
     counts = plan_users.agg(F.count(F.lit(1)).alias("plan_users"))
     active = covered.agg(F.count(F.lit(1)).alias("active_plan_users"))

@@ -80,7 +80,7 @@ def read_export_files(spark: SparkSession, root: str, pattern: str = "*.csv") ->
 def decoded_text(raw: Column) -> Column:
     """Bytes as UTF-8 text, each invalid sequence replaced by U+FFFD, one trailing CR dropped."""
     text = F.make_valid_utf8(raw.cast("string"))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def file_kind(file_name: Column) -> Column:
