@@ -13,6 +13,8 @@ readings of that field, so each reading is a separate, JVM-side expression:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ _HEX = r"[0-9a-f]{1,4}"
 IPV6_FULL_RE = rf"^({_HEX}:){{7}}{_HEX}\z"
 IPV6_COMPRESSED_RE = rf"^(({_HEX}:){{0,6}}{_HEX})?::(({_HEX}:){{0,6}}{_HEX})?\z"
 
+# Global unicast (2000::/3) without the documentation network 2001:db8::/32.
+GLOBAL_IPV6_RE = r"^(?!2001:0?db8:)[23][0-9a-f]{3}:"
+
 # IPv4 networks that are not globally reachable, as (first, last) addresses:
 # 0/8, 10/8, 100.64/10, 127/8, 169.254/16, 172.16/12, 192.0.0/24 (but .9 and
 # .10 are global), 192.0.2/24, 192.168/16, 198.18/15, 198.51.100/24,
@@ -142,6 +147,24 @@ def with_public_ipv4(df, text_col: str, out_col: str = "public_ipv4"):
         .drop("_ipv4_value")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def public_address(col: Column) -> Column:
+    """Public IPv4 or IPv6 address of a raw address field, the same text for the same address.
+
+    Padding, internal parts and ports are dropped and letters lower-cased;
+    null words, local and documentation addresses and junk give NULL.
+    """
+    def public(text: Column) -> Column:
+        v4 = _with(ipv4_value(text), lambda value: F.coalesce(is_global_ipv4_value(value), F.lit(False)))
+        return F.when(v4 | (text.rlike(GLOBAL_IPV6_RE) & _is_ipv6(text)), text)
+
+    return _with(_with(public_part(col), lambda part: F.lower(normalize_ip(part))), public)
+
+
 def _ipv6_groups(text: Column) -> Column:
     """Eight hex groups of a lower-case IPv6 text, ``::`` expanded."""
     has_gap = text.contains("::")

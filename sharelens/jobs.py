@@ -27,7 +27,7 @@ from sharelens.plans import table_profile as tp
 from sharelens.plans import travel as tr
 from sharelens.functions.keys import clean_user_id
 from sharelens.session import ensure_utc, is_file, materialize, new_run_dir
-from sharelens.sources import exports
+from sharelens.sources import exports, table_exports
 from sharelens.sources.tables import PROJECT_TABLES, Tables, table_path
 from sharelens.streaming import export_stream
 
@@ -56,6 +56,10 @@ def geo_score_top(spark: SparkSession, base: str) -> DataFrame:
     return geo.geo_score_top(geo_entropy_features(spark, base))
 
 
+def geo_entropy_top(spark: SparkSession, base: str) -> DataFrame:
+    return geo.geo_entropy_top(geo_entropy_features(spark, base))
+
+
 def countries_per_user_counts(spark: SparkSession, base: str) -> DataFrame:
     return geo.countries_per_user_counts(geo_entropy_features(spark, base))
 
@@ -120,12 +124,18 @@ def session_address_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def concurrent_activity_report(spark: SparkSession, base: str) -> DataFrame:
-    return ses.concurrent_activity_report(overlapping_exam_pairs(spark, base))
+    t = _tables(spark, base)
+    return ses.concurrent_activity_report(t.exam_sessions, t.content_activity)
 
 
 def overlap_many_device_count(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return ses.overlap_many_device_count(overlapping_exam_pairs(spark, base), t.content_activity)
+    return ses.overlap_many_device_count(t.exam_sessions, t.content_activity)
+
+
+def overlapping_user_footprint(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ses.overlapping_user_footprint(t.exam_sessions, t.content_activity)
 
 
 def exam_status_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -343,6 +353,11 @@ def decode_geo_responses(spark: SparkSession, base: str) -> DataFrame:
     return cache.decode_geo_responses(_tables(spark, base).geo_responses)
 
 
+def merge_geo_responses(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return cache.merge_geo_responses(t.geo_responses, t.ip_geo_cache)
+
+
 def refresh_geo_cache(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return cache.refresh_geo_cache(t.auth_events, t.content_activity, t.ip_geo_cache, t.geo_blocks)
@@ -362,6 +377,11 @@ def ingest_content_export(spark: SparkSession, base: str) -> DataFrame:
     return exports.ingest_content_export(_tables(spark, base).export_lines)
 
 
+def ingest_table_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of the headed exports of exams, plans and registrations."""
+    return table_exports.ingest_table_exports(_tables(spark, base).table_export_lines)["rows"]
+
+
 def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Run the export stream once over everything present and return the typed rows.
 

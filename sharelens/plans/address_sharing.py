@@ -12,23 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharelens.functions.ip import trimmed_public_part, with_public_ipv4
+from sharelens.functions.ip import public_address
 from sharelens.functions.time import utc_date
 
 
 def user_address_days(auth: DataFrame, content: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, public_ip, day)`` of both logs, public IPv4 addresses only."""
+    """Distinct ``(user_id, public_ip, day)`` of both logs, public IPv4 and IPv6 addresses only."""
     rows = (auth.select("user_id", F.col("event_timestamp").alias("ts"), "ip_address")
             .unionByName(content.select("user_id", F.col("activity_timestamp").alias("ts"), "ip_address")))
     days = (rows.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", trimmed_public_part(F.col("ip_address")).alias("public_ip"),
-                    utc_date(F.col("ts")).alias("day"))
+            .select("user_id", "ip_address", utc_date(F.col("ts")).alias("day"))
+            .distinct())
+    return (days.select("user_id", public_address(F.col("ip_address")).alias("public_ip"), "day")
             .filter(F.col("public_ip").isNotNull())
             .distinct())
-    addresses = with_public_ipv4(days.select("public_ip").distinct(), "public_ip")
-    public = (addresses.groupBy("public_ip").agg(F.max("public_ipv4").alias("_public"))
-              .filter(F.col("_public")).select("public_ip"))
-    return days.join(public, "public_ip", "left_semi")
 
 
 def address_sharing_users(auth: DataFrame, content: DataFrame) -> DataFrame:

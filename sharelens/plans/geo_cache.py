@@ -25,7 +25,7 @@ CACHE_COLUMNS = ["ip", "lat", "lon", "city", "country", "success", "cached_at"]
 RESPONSE_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("message", T.StringType()),
-    T.StructField("query", T.StringType()),
+    T.StructField("query", T.VariantType()),
     T.StructField("country", T.StringType()),
     T.StructField("countryCode", T.StringType()),
     T.StructField("city", T.StringType()),
@@ -108,21 +108,28 @@ def locate_cities(auth: DataFrame, content: DataFrame, blocks: DataFrame) -> Dat
     return locate_addresses(unique_public_ips(auth, content).select("ip"), blocks)
 
 
+def decoded_answers(responses: DataFrame) -> DataFrame:
+    """Cache row of every answer in the stored batch responses, with its place in the response."""
+    body = strip_ws(F.col("body"))
+    parsed = F.when(body.startswith("["), F.from_json(body, RESPONSE_SCHEMA))
+    items = responses.select("response_id", "requested_at", F.posexplode(parsed).alias("place", "r"))
+    ok = F.coalesce(F.col("r.status") == "success", F.lit(False))
+    asked = F.when(F.schema_of_variant("r.query") == "STRING", F.try_variant_get("r.query", "$", "string"))
+    return (items.select("response_id", "requested_at", "place", asked.alias("ip"),
+                         F.when(ok, F.col("r.lat")).alias("lat"), F.when(ok, F.col("r.lon")).alias("lon"),
+                         F.when(ok, F.col("r.city")).alias("city"),
+                         F.when(ok, F.col("r.countryCode")).alias("country"),
+                         ok.alias("success"))
+            .filter(F.col("ip").isNotNull()))
+
+
 def decode_geo_responses(responses: DataFrame) -> DataFrame:
     """Stored batch responses as cache rows, one per answered address.
 
-    Bodies that are empty, not a JSON array, or cut off decode to nothing.
+    Bodies that are empty, not a JSON array, or cut off decode to nothing, as
+    do answers whose ``query`` is not a text.
     """
-    body = strip_ws(F.col("body"))
-    parsed = F.when(body.startswith("["), F.from_json(body, RESPONSE_SCHEMA))
-    items = responses.select("response_id", "requested_at", F.explode(parsed).alias("r"))
-    ok = F.coalesce(F.col("r.status") == "success", F.lit(False))
-    return (items.filter(F.col("r.query").isNotNull())
-            .select("response_id", "requested_at", F.col("r.query").alias("ip"),
-                    F.when(ok, F.col("r.lat")).alias("lat"), F.when(ok, F.col("r.lon")).alias("lon"),
-                    F.when(ok, F.col("r.city")).alias("city"),
-                    F.when(ok, F.col("r.countryCode")).alias("country"),
-                    ok.alias("success")))
+    return decoded_answers(responses).drop("place")
 
 
 def undecodable_responses(responses: DataFrame) -> DataFrame:
@@ -156,6 +163,35 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> str | None:
     return found[-1] if found else None
 
 
+def merge_geo_responses(responses: DataFrame, cache: DataFrame) -> DataFrame:
+    """The current cache with each address's latest answer in place of an older entry.
+
+    An answer replaces the whole entry, failures included; merging the same
+    responses again changes nothing.
+    """
+    latest = F.max_by(F.struct("lat", "lon", "city", "country", "success", F.col("requested_at").alias("cached_at")),
+                      F.struct("requested_at", "response_id", "place"))
+    answers = decoded_answers(responses).groupBy("ip").agg(latest.alias("new"))
+    current = read_geo_cache(cache).select("ip", F.struct(*[c for c in CACHE_COLUMNS if c != "ip"]).alias("old"))
+    newer = F.col("old").isNull() | F.coalesce(F.col("old.cached_at") <= F.col("new.cached_at"), F.lit(True))
+    chosen = current.join(answers, "ip", "full").withColumn("is_new", F.col("new").isNotNull() & newer)
+    return chosen.select(*["ip" if c == "ip" else F.when(F.col("is_new"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
+                           for c in CACHE_COLUMNS])
+
+
+def new_snapshot(out_dir: str) -> str:
+    """Folder for another cache snapshot below ``out_dir``, later than all before it."""
+    return os.path.join(out_dir, "snapshots", f"{time.time_ns():020d}")
+
+
+def run_response_merge(spark: SparkSession, responses: DataFrame, cache: DataFrame, out_dir: str) -> DataFrame:
+    """Write the merged cache as a new snapshot; returns its summary and the count of undecodable bodies."""
+    path = new_snapshot(out_dir)
+    merge_geo_responses(responses, cache).write.mode("errorifexists").parquet(path)
+    return geo_cache_summary(spark.read.parquet(path)) \
+        .withColumn("undecodable", undecodable_responses(responses).scalar())
+
+
 def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame, cache: DataFrame,
                       blocks: DataFrame, out_dir: str, limit: int | None = None) -> DataFrame:
     """Write a new cache snapshot below ``out_dir`` and return its summary.
@@ -167,7 +203,7 @@ def run_cache_refresh(spark: SparkSession, auth: DataFrame, content: DataFrame,
     which ``latest_snapshot`` finds once it is complete; the input is untouched.
     """
     located_path = os.path.join(out_dir, "located")
-    snapshot_path = os.path.join(out_dir, "snapshots", f"{time.time_ns():020d}")
+    snapshot_path = new_snapshot(out_dir)
     current = read_geo_cache(cache)
     if path_exists(spark, located_path):
         staged = spark.read.parquet(located_path)

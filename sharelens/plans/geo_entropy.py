@@ -216,6 +216,12 @@ def geo_score_top(features: DataFrame, n: int = 20,
                          "geo_entropy_norm", "country_alternation_rate")
 
 
+def geo_entropy_top(features: DataFrame, n: int = 20) -> DataFrame:
+    """Top-n users by evenness over their countries, compared to 9 decimals."""
+    ranked = top_n(features, [F.desc(F.round("geo_entropy_norm", 9)), F.asc("user_id")], n)
+    return ranked.select("rank", "user_id", "geo_entropy_norm", "unique_countries", "effective_countries")
+
+
 def countries_per_user_counts(features: DataFrame) -> DataFrame:
     """How many users are seen in each number of countries."""
     return features.groupBy("unique_countries").agg(F.count(F.lit(1)).alias("users"))

@@ -142,6 +142,11 @@ SELECT CAST(row_number() OVER (ORDER BY geo_score DESC, user_id) AS INTEGER) AS
        unique_countries, geo_entropy_norm, country_alternation_rate
 FROM scored ORDER BY geo_score DESC, user_id LIMIT 20"""
 
+GEO_ENTROPY_TOP_SQL = "WITH " + _GEO_FEATURES_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY round(geo_entropy_norm, 9) DESC, user_id) AS INTEGER) AS rank, user_id,
+       geo_entropy_norm, unique_countries, effective_countries
+FROM features ORDER BY rank LIMIT 20"""
+
 COUNTRIES_PER_USER_COUNTS_SQL = "WITH " + _GEO_FEATURES_CTES + """
 SELECT unique_countries, count(*) AS users FROM features GROUP BY unique_countries"""
 
@@ -207,30 +212,6 @@ TRAVEL_LEGS_SQL = "WITH " + _TRAVEL_CTES + """
 SELECT user_id, event_timestamp, public_ip, lat, lon, distance_miles, time_diff_hours, required_mph,
        flagged, confidence_score FROM flagged"""
 
-REGISTRATION_TRAVEL_GAP_SQL = "WITH " + _TRAVEL_CTES + r""",
-firsts AS (
-  SELECT user_id, arg_min({'t': event_timestamp, 'ip': public_ip, 'lat': lat, 'lon': lon},
-                          {'t': event_timestamp, 'ip': public_ip}) AS f
-  FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY user_id),
-reg AS (
-  SELECT user_id, regexp_replace(registration_lat, '^\s+|\s+$', '', 'g') AS a,
-         regexp_replace(registration_lng, '^\s+|\s+$', '', 'g') AS b FROM user_metadata),
-regp AS (
-  SELECT user_id,
-    CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(a AS DOUBLE) END AS rlat,
-    CASE WHEN regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(b AS DOUBLE) END AS rlng
-  FROM reg),
-regc AS (SELECT * FROM regp WHERE rlat IS NOT NULL AND rlng IS NOT NULL AND isfinite(rlat) AND isfinite(rlng)),
-j AS (
-  SELECT r.user_id, r.rlat, r.rlng, f.t, f.ip, f.lat, f.lon,
-         pow(sin(radians(f.lat - r.rlat) / 2), 2)
-           + cos(radians(r.rlat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - r.rlng) / 2), 2) AS a
-  FROM regc r JOIN firsts USING (user_id))
-SELECT user_id, rlat AS registration_lat, rlng AS registration_lng, t AS first_event, ip AS public_ip, lat, lon,
-       3958.7613 * 2 * atan2(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END), sqrt(1 - CASE WHEN a > 1 THEN 1.0 ELSE a END))
-         AS distance_miles
-FROM j"""
-
 IMPOSSIBLE_TRAVEL_REPORT_SQL = "WITH " + _TRAVEL_CTES + """
 SELECT user_id, event_timestamp, public_ip, distance_miles, time_diff_hours, required_mph, confidence_score
 FROM flagged WHERE flagged"""
@@ -255,6 +236,9 @@ norm AS (
     END AS normalized
   FROM stripped
 ),
+"""
+# Which texts of ``norm`` are public IPv4 addresses.
+_PUBLIC_IPV4_CTES = r"""
 v4 AS (
   SELECT *, CASE WHEN regexp_full_match(normalized, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')
            THEN list_reduce(list_transform(string_split(normalized, '.'), lambda o: o::BIGINT), lambda a, b: a * 256 + b)
@@ -273,48 +257,81 @@ classified AS (
   FROM v4
 )"""
 
-NORMALIZE_IP_ADDRESSES_SQL = "WITH " + _NORMALIZED_CTES + """
+# Public address, IPv4 or IPv6, of every raw address text that has one.
+PUBLIC_ADDRESS_CTES = r"""
+cut AS (
+  SELECT ip_address, regexp_replace(split_part(ip_address, '|', 1), '^\s+|\s+$', '', 'g') AS p
+  FROM (SELECT ip_address FROM auth_events UNION SELECT ip_address FROM content_activity)
+),
+norm AS (
+  SELECT ip_address, lower(CASE WHEN contains(p, ':') AND length(p) - length(replace(p, '.', '')) = 3
+                                THEN split_part(p, ':', 1) ELSE p END) AS normalized
+  FROM cut
+),""" + _PUBLIC_IPV4_CTES + r""",
+public_addresses AS (
+  SELECT ip_address, normalized AS ip FROM classified
+  WHERE public_ipv4
+     OR (regexp_matches(normalized, '^[23][0-9a-f]{3}:') AND NOT regexp_matches(normalized, '^2001:0?db8:')
+         AND len(list_filter(string_split(normalized, ':'), lambda g: g <> '')) <= CASE WHEN contains(normalized, '::') THEN 7 ELSE 8 END
+         AND (regexp_full_match(normalized, '([0-9a-f]{1,4}:){7}[0-9a-f]{1,4}')
+              OR regexp_full_match(normalized, '([0-9a-f]{1,4}:){0,6}[0-9a-f]{1,4}::(([0-9a-f]{1,4}:){0,6}[0-9a-f]{1,4})?')))
+)"""
+
+NORMALIZE_IP_ADDRESSES_SQL = "WITH " + _NORMALIZED_CTES + _PUBLIC_IPV4_CTES + """
 SELECT DISTINCT ip_address, normalized, public_ipv4 FROM classified"""
 
-UNIQUE_PUBLIC_IPS_SQL = "WITH " + _NORMALIZED_CTES + """
+UNIQUE_PUBLIC_IPS_SQL = "WITH " + _NORMALIZED_CTES + _PUBLIC_IPV4_CTES + """
 SELECT normalized AS ip,
        CASE WHEN bool_or(in_auth) AND bool_or(in_content) THEN 'both'
             WHEN bool_or(in_auth) THEN 'auth' ELSE 'content' END AS sources
 FROM classified WHERE public_ipv4 GROUP BY normalized"""
 
-UNCACHED_IPS_SQL = "WITH " + _NORMALIZED_CTES + """
+UNCACHED_IPS_SQL = "WITH " + _NORMALIZED_CTES + _PUBLIC_IPV4_CTES + """
 SELECT DISTINCT normalized AS ip FROM classified
 WHERE public_ipv4 AND normalized NOT IN (SELECT ip FROM ip_geo_cache WHERE ip IS NOT NULL)"""
 
-LOCATE_CITIES_SQL = "WITH " + _NORMALIZED_CTES + """,
+LOCATE_CITIES_SQL = "WITH " + _NORMALIZED_CTES + _PUBLIC_IPV4_CTES + """,
 all_texts AS (SELECT normalized AS txt FROM classified WHERE public_ipv4 UNION ALL """ + _BLOCK_TEXTS + "),\n" \
     + _PREFIX_LOOKUP + """
 SELECT l.txt AS ip, l.lat, l.lon, l.city, l.country, l.matched AS success
 FROM located l WHERE l.txt IN (SELECT normalized FROM classified WHERE public_ipv4)"""
 
-ADDRESS_SHARING_USERS_SQL = r"""
-WITH d AS (
-  SELECT DISTINCT user_id, NULLIF(regexp_replace(split_part(ip_address, '|', 1), '^\s+|\s+$', '', 'g'), '') AS ip,
-         CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+REGISTRATION_TRAVEL_GAP_SQL = "WITH " + PUBLIC_ADDRESS_CTES + """,
+ev AS (
+  SELECT user_id, event_timestamp, ip AS public_ip FROM auth_events JOIN public_addresses USING (ip_address)
+  WHERE event_type = 'signIn' AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+all_texts AS (SELECT public_ip AS txt FROM ev UNION ALL """ + _BLOCK_TEXTS + "),\n" + _PREFIX_LOOKUP + r""",
+pts AS (SELECT e.*, l.lat, l.lon FROM ev e JOIN located l ON l.txt = e.public_ip),
+firsts AS (
+  SELECT user_id, arg_min({'t': event_timestamp, 'ip': public_ip, 'lat': lat, 'lon': lon},
+                          {'t': event_timestamp, 'ip': public_ip}) AS f
+  FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY user_id),
+reg AS (
+  SELECT user_id, regexp_replace(registration_lat, '^\s+|\s+$', '', 'g') AS a,
+         regexp_replace(registration_lng, '^\s+|\s+$', '', 'g') AS b FROM user_metadata),
+regp AS (
+  SELECT user_id,
+    CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(a AS DOUBLE) END AS rlat,
+    CASE WHEN regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(b AS DOUBLE) END AS rlng
+  FROM reg),
+regc AS (SELECT * FROM regp WHERE rlat IS NOT NULL AND rlng IS NOT NULL AND isfinite(rlat) AND isfinite(rlng)),
+j AS (
+  SELECT r.user_id, r.rlat, r.rlng, f.t, f.ip, f.lat, f.lon,
+         pow(sin(radians(f.lat - r.rlat) / 2), 2)
+           + cos(radians(r.rlat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - r.rlng) / 2), 2) AS a
+  FROM regc r JOIN firsts USING (user_id))
+SELECT user_id, rlat AS registration_lat, rlng AS registration_lng, t AS first_event, ip AS public_ip, lat, lon,
+       3958.7613 * 2 * atan2(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END), sqrt(1 - CASE WHEN a > 1 THEN 1.0 ELSE a END))
+         AS distance_miles
+FROM j"""
+
+ADDRESS_SHARING_USERS_SQL = "WITH " + PUBLIC_ADDRESS_CTES + """,
+dd AS (
+  SELECT DISTINCT user_id, ip, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
   FROM (SELECT user_id, event_timestamp AS ts, ip_address FROM auth_events
         UNION ALL SELECT user_id, activity_timestamp, ip_address FROM content_activity)
+  JOIN public_addresses USING (ip_address)
   WHERE user_id IS NOT NULL AND ts IS NOT NULL),
-pub AS (
-  SELECT ip FROM (SELECT DISTINCT ip FROM d WHERE ip IS NOT NULL)
-  WHERE regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')),
-pubv AS (
-  SELECT ip, list_reduce(list_transform(string_split(ip, '.'), lambda o: o::BIGINT), lambda a, b: a * 256 + b) AS v
-  FROM pub),
-global_ips AS (
-  SELECT ip FROM pubv WHERE NOT (
-      v BETWEEN 0 AND 16777215 OR v BETWEEN 167772160 AND 184549375 OR v BETWEEN 1681915904 AND 1686110207
-      OR v BETWEEN 2130706432 AND 2147483647 OR v BETWEEN 2851995648 AND 2852061183
-      OR v BETWEEN 2886729728 AND 2887778303 OR v BETWEEN 3221225472 AND 3221225480
-      OR v BETWEEN 3221225483 AND 3221225727 OR v BETWEEN 3221225984 AND 3221226239
-      OR v BETWEEN 3232235520 AND 3232301055 OR v BETWEEN 3323068416 AND 3323199487
-      OR v BETWEEN 3325256704 AND 3325256959 OR v BETWEEN 3405803776 AND 3405804031
-      OR v >= 4026531840)),
-dd AS (SELECT * FROM d WHERE ip IN (SELECT ip FROM global_ips)),
 c AS (SELECT ip, day, count(*) AS n FROM dd GROUP BY ALL)
 SELECT dd.user_id, count(*) AS address_days, count(*) FILTER (WHERE c.n > 1) AS shared_address_days,
        max(c.n) - 1 AS max_co_users

@@ -4,6 +4,8 @@ Each restates a job's definition over views named after the tables, as an
 independent oracle for tests.  Dates and hours are UTC.
 """
 
+from sharelens.plans.geo_sql import PUBLIC_ADDRESS_CTES
+
 EVENT_TYPE_COUNTS_SQL = """
 SELECT event_type, count(*) AS count FROM auth_events WHERE event_type IS NOT NULL GROUP BY event_type"""
 
@@ -229,14 +231,13 @@ SESSION_ACTIVITY_FEATURES_SQL = "WITH " + _SESSIONS + "\nSELECT * FROM feats"
 OVERLAPPING_EXAM_PAIRS_SQL = "WITH " + _SESSIONS + "\nSELECT * FROM full_pairs"
 CONCURRENT_ACTIVITY_REPORT_SQL = "WITH " + _SESSIONS + """
 SELECT DISTINCT user_id FROM full_pairs WHERE start_within_10m AND different_device_pattern"""
-SESSION_ADDRESS_OVERLAP_SQL = "WITH " + _SESSIONS + r""",
-addr AS (
-  SELECT DISTINCT s.exam_session_id,
-         NULLIF(regexp_replace(split_part(a.ip_address, '|', 1), '^\s+|\s+$', '', 'g'), '') AS public_ip
+SESSION_ADDRESS_OVERLAP_SQL = "WITH " + _SESSIONS + "," + PUBLIC_ADDRESS_CTES + """,
+addr2 AS (
+  SELECT DISTINCT s.exam_session_id, p.ip AS public_ip
   FROM fin2 s JOIN content_activity a ON a.user_id = s.user_id
    AND a.activity_timestamp >= s.started_at AND a.activity_timestamp <= s.finished_at
+  JOIN public_addresses p ON p.ip_address = a.ip_address
   WHERE s.finished_at IS NOT NULL),
-addr2 AS (SELECT * FROM addr WHERE public_ip IS NOT NULL),
 n AS (SELECT exam_session_id, count(*) AS n FROM addr2 GROUP BY 1),
 sh AS (
   SELECT p.session1, p.session2, count(*) AS shared FROM pairs p
@@ -254,6 +255,12 @@ SELECT user_id, session1, session2, start_diff_min, i1 AS public_ips_session1, i
        CASE WHEN i1 + i2 - b > 0 THEN CAST(b AS DOUBLE) / (i1 + i2 - b) END AS address_jaccard,
        i1 > 0 AND i2 > 0 AND b = 0 AS separate_networks
 FROM x"""
+OVERLAPPING_USER_FOOTPRINT_SQL = "WITH " + _SESSIONS + """,
+life AS (
+  SELECT user_id, count(DISTINCT split_part(user_agent, ',', 1)) AS num_devices, count(DISTINCT ip_address) AS num_ips
+  FROM content_activity GROUP BY user_id)
+SELECT p.user_id, p.n AS overlapping_pairs, life.num_devices, life.num_ips
+FROM (SELECT user_id, count(*) AS n FROM pairs GROUP BY user_id) p LEFT JOIN life USING (user_id)"""
 OVERLAP_MANY_DEVICE_COUNT_SQL = "WITH " + _SESSIONS + """,
 u AS (SELECT DISTINCT user_id FROM full_pairs),
 d AS (SELECT user_id, count(DISTINCT split_part(user_agent, ',', 1)) AS n FROM content_activity GROUP BY 1)

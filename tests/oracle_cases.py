@@ -9,6 +9,7 @@ CASES = {
     "geo_entropy_report": (jobs.geo_entropy_report, g.GEO_ENTROPY_REPORT_SQL),
     "geo_flag_summary": (jobs.geo_flag_summary, g.GEO_FLAG_SUMMARY_SQL),
     "geo_score_top": (jobs.geo_score_top, g.GEO_SCORE_TOP_SQL),
+    "geo_entropy_top": (jobs.geo_entropy_top, g.GEO_ENTROPY_TOP_SQL),
     "countries_per_user_counts": (jobs.countries_per_user_counts, g.COUNTRIES_PER_USER_COUNTS_SQL),
     "user_country_breakdown": (jobs.user_country_breakdown, g.USER_COUNTRY_BREAKDOWN_SQL),
     "dominant_daily_country": (jobs.dominant_daily_country, g.DOMINANT_DAILY_COUNTRY_SQL),
@@ -51,6 +52,7 @@ CASES = {
     "overlapping_exam_pairs": (jobs.overlapping_exam_pairs, p.OVERLAPPING_EXAM_PAIRS_SQL),
     "session_address_overlap": (jobs.session_address_overlap, p.SESSION_ADDRESS_OVERLAP_SQL),
     "concurrent_activity_report": (jobs.concurrent_activity_report, p.CONCURRENT_ACTIVITY_REPORT_SQL),
+    "overlapping_user_footprint": (jobs.overlapping_user_footprint, p.OVERLAPPING_USER_FOOTPRINT_SQL),
     "overlap_many_device_count": (jobs.overlap_many_device_count, p.OVERLAP_MANY_DEVICE_COUNT_SQL),
     "clean_exam_sessions": (jobs.clean_exam_sessions, p.CLEAN_EXAM_SESSIONS_SQL),
     "clean_study_plans": (jobs.clean_study_plans, p.CLEAN_STUDY_PLANS_SQL),

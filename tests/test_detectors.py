@@ -129,7 +129,7 @@ def test_concurrent_sessions(spark):
     pairs = sessions.overlapping_exam_pairs(exams, activity)
     got = {(r.session1, r.session2) for r in pairs.collect()}
     assert got == {(1, 2), (3, 4), (5, 6), (7, 8)}
-    flagged = {r.user_id for r in sessions.concurrent_activity_report(pairs).collect()}
+    flagged = {r.user_id for r in sessions.concurrent_activity_report(exams, activity).collect()}
     assert flagged == {"touch", "noend"}
 
 
