@@ -177,3 +177,26 @@ def test_quality_without_two_classes(spark, docs):
 
 def test_checksums_match_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(as_bytes([1, 70_000])))).first()[0] == zlib.crc32(as_bytes([1, 70_000]))
+
+
+def test_near_duplicates_in_a_crowd_of_edited_copies(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for n in range(250):
+        words = list(base)
+        for place in rng.sample(range(120), rng.randrange(1, 9)):
+            words[place] = f"x{n}-{place}"
+        texts.append(words)
+        if n % 50 == 0:  # A copy that is close to this one only.
+            texts.append(words[:60] + ["y"] + words[61:])
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, size=4).collect()}
+    assert len(set(group)) > 20 and got == dict(enumerate(group))
