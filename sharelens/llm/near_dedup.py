@@ -7,9 +7,8 @@ smallest id and one to the member sorted next to it by its other bins, so candid
 grow with the rows and not with the square of a group.  Every edge is confirmed on
 the full shingle sets, and confirmed links are joined to components.
 
-Buckets that then still hold several components are searched once more: two texts can
-only be linked if both have enough shingles that some other text of such buckets has
-too.  Edited copies that are too far from the rest mostly have too many of their own.
+Texts of buckets that then still hold several components are searched once more, by
+what they have in common beyond the rest of their group (see ``group_links``).
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm.components import connected
+from sharelens.llm.group_links import candidate_links
 from sharelens.llm.rows import with_text_results
 from sharelens.llm.text_words import mix, slices, split_words
 from sharelens.session import materialize
@@ -136,35 +136,22 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, share: Fraction) -> Da
 
 
 def links_between(sets: DataFrame, found: DataFrame, docs: DataFrame, size: int, share: Fraction) -> DataFrame:
-    """Links between texts of one bucket that lie in different components of ``found``."""
+    """Links between texts that share buckets but lie in different components of ``found``."""
     members = sets.where("n_shingles > 0").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.explode("bands").alias("band"))
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(split.select("band", "largest"), "band"))
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("bands").alias("band"))
+    split = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    members = materialize(members.join(split.select("band", "first"), "band").select("first", "doc_id", "component").distinct())
+    families = connected(members.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))) \
+        .select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
     def shingles(texts: pa.Array) -> list:
         hashes, text = distinct_shingles(texts, size)
         ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))]
 
-    asked = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    own = with_text_results(asked, "text", "hashes array<long>", shingles).select("doc_id", F.explode("hashes").alias("hash")) \
-        .groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1") \
-        .groupBy("doc_id").agg(F.count("*").alias("own"))
-    # A likeness of p/q takes p * (sum of both sizes) <= (p + q) * (shingles in common).
-    p, q = share.numerator, share.denominator
-    able = members.join(own, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))) \
-        .where(F.col("common") * q >= F.col("n_shingles") * p)
-    able = materialize(able.select("band", "doc_id", "n_shingles", "component", "largest", "common"))
-    least = able.groupBy("band").agg(F.min("n_shingles").alias("least"))
-    able = able.join(least, "band").where((F.col("n_shingles") + F.col("least")) * p <= F.col("common") * (p + q))
-    x, y = able.where("component <> largest").alias("x"), able.alias("y")
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("x.n_shingles") + F.col("y.n_shingles")) * p <= F.least("x.common", "y.common") * (p + q))
-                   & (F.least("x.n_shingles", "y.n_shingles") * q >= F.greatest("x.n_shingles", "y.n_shingles") * p)) \
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    return confirm(pairs, docs, size, share)
+    asked = docs.join(members.select("doc_id", "component").distinct(), "doc_id").join(families, "doc_id")
+    texts = materialize(with_text_results(asked, "text", "hashes array<long>", shingles))
+    return confirm(candidate_links(texts, share), docs, size, share)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, likeness: str = "0.8", text: str = "text") -> DataFrame:
