@@ -4,7 +4,9 @@ All in Spark's own functions.  One edit leaves two segments of a line as they we
 what stands before the quarter it lies in, and what stands after.  Lines are indexed by
 both segments together with their length, once for each quarter, and probed as lines
 one character longer as well.  An index entry links its lines to the smallest of them;
-a banded bit-parallel edit distance confirms each link.
+a banded bit-parallel edit distance confirms each link.  Lines of an entry that this
+leaves apart meet once more on their text without one character of the quarter, so that
+no two lines one edit apart are missed, however many share an entry.
 """
 
 from __future__ import annotations
@@ -59,6 +61,31 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     return F.when(near, let(F.split(a, ""), lambda x: let(F.split(b, ""), lambda y: compare(x, y)))).otherwise(False)
 
 
+def links_at_one_place(members: DataFrame) -> DataFrame:
+    """Links a, b that join all lines of an index entry (columns key, slot, id, line) which are one edit apart.
+
+    Replaced characters leave lines that are equal without them, and at the same place;
+    a line with one character more is equal without it to the shorter one as it stands.
+    """
+    length, part, own = F.length("line"), F.col("slot") % PARTS, F.col("slot") < PARTS
+    size = F.when(own, length).otherwise(length - 1)
+    before, end = F.floor(size * part / PARTS).cast("int"), (length - size + F.floor(size * (part + 1) / PARTS)).cast("int")
+    quarters = members.select("key", "id", own.alias("own"), F.substring("line", before + 1, end - before).alias("quarter"))
+
+    def spots(text: Column) -> Column:
+        def without(i: Column) -> Column:
+            rest = F.concat(F.left(text, i - 1), F.right(text, F.length(text) - i))
+            return F.xxhash64("key", F.when(F.col("own"), i).otherwise(0), rest)
+
+        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+        whole = F.when(F.col("own"), F.array(F.xxhash64("key", F.lit(0), text))).otherwise(F.array().cast("array<bigint>"))
+        return F.array_distinct(F.concat(whole, F.transform(places, without)))
+
+    met = quarters.select("id", "own", F.explode(spots(F.col("quarter"))).alias("spot"))
+    hubs = met.groupBy("spot").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
+    return met.join(hubs.select("spot", "a"), "spot").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+
+
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, n_lines, repeated``: the numbers (from 0) of each text's lines that repeat an earlier line.
 
@@ -77,9 +104,10 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     place = F.struct("doc_id", "line_no")
     kinds = lines.where("id is not null").groupBy("id", "length").agg(F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in keys])
 
-    indexed = kinds.where(F.col("length") >= LEAST_CHARS).select("id", F.explode(F.array(*keys)).alias("key")).distinct()
-    centres = indexed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    pairs = stored(indexed.join(centres, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "line-pairs")
+    indexed = kinds.where(F.col("length") >= LEAST_CHARS).select("id", F.posexplode(F.array(*keys)).alias("slot", "key"))
+    centres = indexed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
+    entries = stored(indexed.join(centres, "key").select("key", "slot", "id", "a", "members"), "line-entries")
+    pairs = entries.where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
     # The texts of the lines in question, from one document that holds each.
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(kinds.select("id", "doc_id"), "id") \
@@ -91,6 +119,11 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
     classes = connected(links).toDF("id", "class")
+    crowded = entries.where("members > 2").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    apart = crowded.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    members = stored(crowded.join(apart, "key").select("key", "slot", "id"), "lines-apart")
+    if not members.isEmpty():
+        classes = connected(classes.toDF("a", "b").union(links_at_one_place(members.join(texts, "id")))).toDF("id", "class")
     named = lines.where("id is not null").groupBy("id").agg(F.min(place).alias("first")) \
         .join(classes, "id", "left").select("id", F.coalesce("class", "id").alias("class"), "first")
     firsts = named.join(named.groupBy("class").agg(F.min("first").alias("kept")), "class").select("id", "kept")

@@ -132,6 +132,19 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_all_lines_one_edit_apart_are_linked(spark):
+    """Every copy is one edit from the first line, and most are two from each other."""
+    line, rng = words(21, 18)[:81], random.Random(4)
+    copies = [line[:i] + "#" + line[i + 1:] for i in rng.sample(range(81), 40)]
+    copies += [line[:i] + "+" + line[i:] for i in (0, 20, 41, 81)] + [line[:i] + line[i + 1:] for i in (0, 20, 41, 80)]
+    apart = [line[:i] + "##" + line[i + 2:] for i in (3, 33, 63)]
+    rows = spark.createDataFrame(list(enumerate([line, *copies, *apart])), "doc_id long, text string")
+    # Two replaced neighbours are one edit from a copy that has the first or second of them replaced.
+    near = {i for i, a in enumerate(apart) if any(sum(x != y for x, y in zip(a, c)) == 1 for c in copies[:40])}
+    got = {r.doc_id for r in line_dedup.repeated_lines(rows).collect() if r.repeated}
+    assert got == set(range(1, len(copies) + 1)) | {len(copies) + 1 + i for i in near}
+
+
 def test_edited_copies_of_items_are_found(spark, empty):
     item = words(5, 40).split()
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
