@@ -1,8 +1,8 @@
 """Find passages of training documents that copy test items, edited copies included.
 
-Word n-grams of the items are looked for in all documents, and counted.  In every
-stretch of an item its rarest n-gram is a seed; seeds join passages to items, and a
-Smith-Waterman alignment of the words scores each pair.
+Word n-grams of the items are looked for in all documents.  Every passage is joined to
+every item that it shares an n-gram with, and a Smith-Waterman alignment of the words
+scores each pair.
 """
 
 from __future__ import annotations
@@ -11,28 +11,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm.hash_filter import build_filter, may_hold
 from sharelens.llm.storage import stored
 from sharelens.llm.text_words import slices, split_words
 
-#: Words in a seed, n-grams of an item that share one seed, words kept around the found n-grams.
-GRAM, STRETCH, MARGIN = 4, 3, 30
+#: Words in an n-gram, words kept around the found n-grams.
+GRAM, MARGIN = 4, 30
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 def item_grams(items: DataFrame) -> DataFrame:
-    """Every n-gram of every item with its place; an item of fewer words has one of them all."""
+    """Every n-gram of every item; an item of fewer words has one of them all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             grams, bounds = split_words(part.column("text"), fold_case=True).shingles(GRAM)
             item = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([part.column("item_id").take(pa.array(item)), pa.array(grams.view(np.int64)),
-                                              pa.array(np.arange(len(grams)) - bounds[item])], ["item_id", "gram", "place"])
+            yield pa.RecordBatch.from_arrays([part.column("item_id").take(pa.array(item)), pa.array(grams.view(np.int64))], ["item_id", "gram"])
 
-    return items.mapInArrow(run, "item_id long, gram long, place long")
+    return items.mapInArrow(run, "item_id long, gram long").distinct()
 
 
 def find_passages(docs: DataFrame, table) -> DataFrame:
@@ -71,17 +70,27 @@ def align(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Alignment score of each passage and item, as a share of the item's score with itself."""
+def score_pairs(pairs: DataFrame, least: float) -> DataFrame:
+    """Passages and items whose alignment scores ``least`` or more, as a share of the item's score with itself.
+
+    No alignment scores higher than the share of the item's words that the passage has
+    at all, so pairs where that is too small are not aligned.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "passage"):
             passages, items = (split_words(part.column(n), fold_case=True) for n in ("passage", "item"))
-            scores = []
+            rows, scores = [], []
             for row in range(part.num_rows):
                 item = items.hashes[items.bounds[row]:items.bounds[row + 1]]
                 found = passages.hashes[passages.bounds[row]:passages.bounds[row + 1]]
-                scores.append(align(item, found) / (MATCH * max(len(item), 1)))
-            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in ("doc_id", "item_id", "first_word", "passage")), pa.array(scores)],
+                if np.isin(item, found).sum() < least * len(item):
+                    continue
+                score = align(item, found) / (MATCH * max(len(item), 1))
+                if score >= least:
+                    rows.append(row)
+                    scores.append(score)
+            part = part.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in ("doc_id", "item_id", "first_word", "passage")), pa.array(scores, pa.float64())],
                                              ["doc_id", "item_id", "first_word", "passage", "score"])
 
     return pairs.select("doc_id", "item_id", "first_word", "passage", "item") \
@@ -102,12 +111,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
     table = spark.sparkContext.broadcast(build_filter(grams, F.col("gram")))
     passages = stored(find_passages(docs, table), "passages")
     found = passages.select("doc_id", "first_word", F.explode("grams").alias("gram"))
-    counts = found.groupBy("gram").agg(F.count("*").alias("n"))
-    stretch = Window.partitionBy("item_id", F.floor(F.col("place") / STRETCH)).orderBy("n", "place")
-    seeds = grams.join(counts, "gram").withColumn("rank", F.row_number().over(stretch)).where("rank = 1").select("item_id", "gram").distinct()
-    pairs = found.join(seeds, "gram").select("doc_id", "first_word", "item_id").distinct()
+    pairs = found.join(grams, "gram").select("doc_id", "first_word", "item_id").distinct()
     texts = pairs.join(passages.select("doc_id", "first_word", "passage"), ["doc_id", "first_word"]) \
         .join(items.withColumnRenamed("text", "item"), "item_id")
     best = F.max(F.struct("score", -F.col("first_word"), "passage"))
-    return score_pairs(texts).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(best.alias("b")) \
+    return score_pairs(texts, least).groupBy("doc_id", "item_id").agg(best.alias("b")) \
         .select("doc_id", "item_id", "b.score", (-F.col("b.col2")).alias("first_word"), "b.passage")

@@ -155,6 +155,14 @@ def test_edited_copies_of_items_are_found(spark, empty):
     assert decontaminate.find_leaks(empty, items).count() == 0
 
 
+def test_exact_copies_do_not_hide_edited_ones(spark):
+    items = {i: words(100 + i, 40) for i in range(5)}
+    edited = {i: " ".join(w if n % 5 else "changed" for n, w in enumerate(t.split(), 1)) for i, t in items.items()}
+    docs = spark.createDataFrame([*items.items(), *((10 + i, OTHER + " " + t) for i, t in edited.items())], "doc_id long, text string")
+    got = decontaminate.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i + d, i) for i in items for d in (0, 10)}
+
+
 def test_fingerprints(docs, empty):
     got = {r.doc_id: r for r in fingerprints.compare_edits(docs).collect()}
     assert got[1].fingerprint == got[2].fingerprint != got[9].fingerprint
