@@ -180,6 +180,18 @@ def test_licenses_are_found_and_inherited(spark):
     assert got == {1: ("MIT", "a/LICENSE"), 2: ("MIT", "a/LICENSE"), 3: ("Apache-2.0", "a/b/own.txt"), 4: (None, None), 5: (None, None), 6: ("MIT", "a/LICENSE")}
 
 
+def test_whole_licence_texts_and_headers(spark):
+    """Standard texts under made-up owners."""
+    full = dict(licenses.full_texts()[::-1])
+    owned = {n: full[n].replace("<year>", "2019").replace("<owner>", "Example Works. All rights reserved.") for n in full}
+    rows = [(f"{n}/LICENSE", t, n) for n, t in owned.items()] + [(f"{n}/sub/a.txt", "text", n) for n in owned]
+    rows += [(f"src/{n}.py", "# Copyright 2020 Example Works\n# " + t.replace("\n", "\n# ") + "\nimport os\n", n) for n, t in licenses.HEADERS.items()]
+    rows += [("src/a.c", "/*\n" + owned["BSD-3-Clause"] + "*/\nint a;", "BSD-3-Clause")]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(rows)], "doc_id long, path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(files).collect()}
+    assert got == {p: n for p, _, n in rows}
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
