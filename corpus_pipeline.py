@@ -30,8 +30,10 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates, and all documents without an id, which are not compared."""
+    named = docs.where("doc_id is not null")
+    kept = named.join(near_duplicates(named).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.union(docs.where("doc_id is null"))
 
 
 def keep_benchmarks_out(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

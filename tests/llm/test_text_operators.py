@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sharelens.llm import (decontaminate, fingerprints, licenses, line_dedup, near_dedup, packing, quality, repeats,
                            token_counts, token_store)
 from sharelens.llm.tokens import tokenizer_file
@@ -102,6 +103,12 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_an_id_outlast_near_dedup(spark):
+    rows = spark.createDataFrame([(1, BASE), (2, BASE), (None, BASE), (None, OTHER)], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, BASE), (0, OTHER), (1, BASE)])
+
+
 def test_components_of_a_chain(spark):
     from sharelens.llm.components import connected
 
