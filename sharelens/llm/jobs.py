@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import decontaminate, fingerprints, line_dedup, near_dedup, packing, quality, repeats, token_counts, token_store
+from sharelens.llm import decontaminate, fingerprints, line_dedup, near_dedup, packing, quality, repeats, suffix_dedup, token_counts, token_store
 from sharelens.llm.tokens import tokenizer_file
 from sharelens.session import new_run_dir
 
@@ -77,3 +77,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat an earlier line, but for one character at most."""
     return line_dedup.repeated_lines(documents(spark, folder))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without stretches of 50 bytes or more that an earlier one holds."""
+    return suffix_dedup.remove_repeated_bytes(documents(spark, folder)) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
