@@ -66,11 +66,13 @@ def links_at_one_place(members: DataFrame) -> DataFrame:
 
     Replaced characters leave lines that are equal without them, and at the same place;
     a line with one character more is equal without it to the shorter one as it stands.
+    Lines are dealt out evenly first, since an entry may hold most of them.
     """
     length, part, own = F.length("line"), F.col("slot") % PARTS, F.col("slot") < PARTS
     size = F.when(own, length).otherwise(length - 1)
     before, end = F.floor(size * part / PARTS).cast("int"), (length - size + F.floor(size * (part + 1) / PARTS)).cast("int")
-    quarters = members.select("key", "id", own.alias("own"), F.substring("line", before + 1, end - before).alias("quarter"))
+    quarters = members.select("key", "id", own.alias("own"), F.substring("line", before + 1, end - before).alias("quarter")) \
+        .repartition("key", "id")
 
     def spots(text: Column) -> Column:
         def without(i: Column) -> Column:
