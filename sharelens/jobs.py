@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from sharelens.plans import address_sharing as share
 from sharelens.plans import auth_profile as auth_p
 from sharelens.plans import content_profile as content_p
+from sharelens.plans import device_sessions
 from sharelens.plans import devices as dev
+from sharelens.plans import exam_identity
 from sharelens.plans import geo_cache as cache
 from sharelens.plans import geo_entropy as geo
 from sharelens.plans import handoff as ho
+from sharelens.plans import password_resets
 from sharelens.plans import registration as reg
 from sharelens.plans import scorecard as sc
 from sharelens.plans import sessions as ses
 from sharelens.plans import table_profile as tp
+from sharelens.plans import timeline
 from sharelens.plans import travel as tr
 from sharelens.functions.keys import clean_user_id
 from sharelens.session import ensure_utc, is_file, materialize, new_run_dir
@@ -445,3 +449,26 @@ def flag_rates_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """How often each signup channel's users are flagged, overall and per detector."""
     t = _tables(spark, base)
     return sc.flag_rates_by_channel(account_sharing_scorecard(spark, base), t.user_metadata)
+
+
+def flagged_account_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Where and on which device every flagged account was used, as evidence for a decision."""
+    t = _tables(spark, base)
+    flagged = account_sharing_scorecard(spark, base).filter(F.col("n_flags") >= 1).select("user_id")
+    return timeline.account_timeline(flagged, t.auth_events, t.content_activity, t.geo_blocks)
+
+
+# Who uses the account ------------------------------------------------------
+
+def peak_device_concurrency(spark: SparkSession, base: str) -> DataFrame:
+    return device_sessions.peak_device_concurrency(_tables(spark, base).content_activity)
+
+
+def password_reset_review(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return password_resets.password_reset_review(t.auth_events, t.geo_blocks)
+
+
+def exam_identity_review(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return exam_identity.exam_identity_review(t.exam_sessions, t.content_activity, t.geo_blocks)

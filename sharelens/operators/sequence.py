@@ -38,3 +38,26 @@ def with_previous(df: DataFrame, key: str, order_cols: list[str], values: list[s
     rest = staged.filter(F.col("_rn") > 1)
     out = rest.unionByName(firsts)
     return out.select(*df.columns, *[F.col(f"_prev.{v}").alias(prefix + v) for v in values])
+
+
+def with_earlier(df: DataFrame, key: str, order_cols: list[str], values: dict[str, tuple[str, Column]],
+                 bucket: Column, later: bool = False) -> DataFrame:
+    """Add aggregates over all earlier rows of the same key (or all later ones).
+
+    ``values`` maps a new column to ``(kind, column)`` with kind ``sum``, ``min`` or ``max``.
+    Rows of a key must differ in ``order_cols`` (ascending, NULLs last), and ``bucket`` must not
+    decrease in that order.  Each bucket is windowed on its own; what lies in other buckets comes
+    from one row per bucket.  ``df`` is read twice, so pass a written one.  Without such rows,
+    sums are 0 and the others NULL.
+    """
+    combine = {"sum": lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
+               "min": F.least, "max": F.greatest}
+    order = [F.col(c).desc_nulls_first() if later else F.col(c).asc_nulls_last() for c in order_cols]
+    by_bucket = F.col("_bucket").desc_nulls_first() if later else F.col("_bucket").asc_nulls_last()
+    near = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy(key).orderBy(by_bucket).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_bucket", bucket)
+    totals = (rows.groupBy(key, "_bucket").agg(*[getattr(F, kind)(c).alias("_" + n) for n, (kind, c) in values.items()])
+              .select(key, "_bucket", *[getattr(F, kind)("_" + n).over(far).alias("_" + n) for n, (kind, _) in values.items()]))
+    return rows.join(totals, [key, "_bucket"]).select(*df.columns, *[
+        combine[kind](getattr(F, kind)(c).over(near), F.col("_" + n)).alias(n) for n, (kind, c) in values.items()])

@@ -9,13 +9,9 @@ import os
 
 import duckdb
 
-TABLES = ["auth_events", "content_activity", "exam_sessions", "study_plans", "user_metadata",
+TABLES = ["auth_events", "content_activity", "exam_sessions", "study_plans", "plan_changes", "user_metadata",
           "ip_geo_cache", "geo_blocks", "geo_responses", "export_lines"]
 
-
-
-
-
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -36,7 +32,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        # Means of decimal values often lie halfway between two roundings, give or take the last bit.
+        return round(v + abs(v) * 1e-12, digits) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -1,6 +1,7 @@
 """Jobs paired with the DuckDB statements that restate them."""
 
 from sharelens import jobs
+from sharelens.plans import account_sql as a
 from sharelens.plans import geo_sql as g
 from sharelens.plans import profile_sql as p
 
@@ -68,5 +69,8 @@ CASES = {
     "read_geo_cache": (jobs.read_geo_cache, p.READ_GEO_CACHE_SQL),
     "geo_cache_summary": (jobs.geo_cache_summary, p.GEO_CACHE_SUMMARY_SQL),
     "decode_geo_responses": (jobs.decode_geo_responses, p.DECODE_GEO_RESPONSES_SQL),
+    "peak_device_concurrency": (jobs.peak_device_concurrency, a.PEAK_DEVICE_CONCURRENCY_SQL),
+    "password_reset_review": (jobs.password_reset_review, a.PASSWORD_RESET_REVIEW_SQL),
+    "exam_identity_review": (jobs.exam_identity_review, a.EXAM_IDENTITY_REVIEW_SQL),
     "export_header_check": (jobs.export_header_check, p.EXPORT_HEADER_CHECK_SQL),
 }
