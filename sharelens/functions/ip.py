@@ -233,3 +233,19 @@ def low_mask(family: Column, plen: Column) -> Column:
           .when(plen >= 128, minus_one)
           .otherwise(_shift_left(minus_one, F.lit(128) - plen)))
     return F.when(family == 4, v4).otherwise(v6)
+
+
+def address_key(col: Column) -> Column:
+    """Public address of a raw address field, one text for each address however it is written.
+
+    Global IPv4 addresses are their dotted quad, IPv6 addresses in 2000::/3 are 32 hex
+    digits; everything else is NULL.
+    """
+    def key(text: Column) -> Column:
+        v4 = _with(ipv4_value(text), lambda value: F.coalesce(is_global_ipv4_value(value), F.lit(False)))
+        v6 = _with(F.struct(ip_high(text).alias("high"), ip_low(text).alias("low")), lambda ip: F.when(
+            F.shiftrightunsigned(ip["high"], 61) == 1,
+            F.concat(F.lpad(F.hex(ip["high"]), 16, "0"), F.lpad(F.hex(ip["low"]), 16, "0"))))
+        return F.when(v4, text).when(text.contains(":"), v6)
+
+    return _with(normalize_ip(col), key)

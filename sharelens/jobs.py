@@ -13,19 +13,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharelens.plans import account_links
 from sharelens.plans import address_sharing as share
 from sharelens.plans import auth_profile as auth_p
 from sharelens.plans import content_profile as content_p
+from sharelens.plans import day_features
 from sharelens.plans import device_sessions
 from sharelens.plans import devices as dev
 from sharelens.plans import exam_identity
 from sharelens.plans import geo_cache as cache
 from sharelens.plans import geo_entropy as geo
 from sharelens.plans import handoff as ho
+from sharelens.plans import handoff_review
 from sharelens.plans import password_resets
 from sharelens.plans import registration as reg
 from sharelens.plans import scorecard as sc
 from sharelens.plans import sessions as ses
+from sharelens.plans import signin_surges
 from sharelens.plans import table_profile as tp
 from sharelens.plans import timeline
 from sharelens.plans import travel as tr
@@ -472,3 +476,35 @@ def password_reset_review(spark: SparkSession, base: str) -> DataFrame:
 def exam_identity_review(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return exam_identity.exam_identity_review(t.exam_sessions, t.content_activity, t.geo_blocks)
+
+
+def linked_account_groups(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return account_links.linked_account_groups(t.auth_events, t.content_activity)
+
+
+def people_per_account(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return account_links.people_per_account(t.auth_events, t.content_activity)
+
+
+def signin_surge_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return signin_surges.signin_surge_accounts(_tables(spark, base).auth_events)
+
+
+def unexplained_post_exam_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return handoff_review.unexplained_post_exam_activity(t.content_activity, t.study_plans, t.plan_changes)
+
+
+def handoff_behaviour_shift(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return handoff_review.handoff_behaviour_shift(t.content_activity, t.study_plans, t.geo_blocks)
+
+
+def user_day_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily features of every user, written by day below the shared folder and read back."""
+    t = _tables(spark, base)
+    path = new_run_dir(spark, "user_day_features")
+    day_features.write_day_features(day_features.user_day_features(t.auth_events, t.content_activity, t.geo_blocks), path)
+    return day_features.read_day_features(spark, path)

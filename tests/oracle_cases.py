@@ -72,5 +72,11 @@ CASES = {
     "peak_device_concurrency": (jobs.peak_device_concurrency, a.PEAK_DEVICE_CONCURRENCY_SQL),
     "password_reset_review": (jobs.password_reset_review, a.PASSWORD_RESET_REVIEW_SQL),
     "exam_identity_review": (jobs.exam_identity_review, a.EXAM_IDENTITY_REVIEW_SQL),
+    "linked_account_groups": (jobs.linked_account_groups, a.LINKED_ACCOUNT_GROUPS_SQL),
+    "people_per_account": (jobs.people_per_account, a.PEOPLE_PER_ACCOUNT_SQL),
+    "user_day_features": (jobs.user_day_features, a.USER_DAY_FEATURES_SQL),
+    "unexplained_post_exam_activity": (jobs.unexplained_post_exam_activity, a.UNEXPLAINED_POST_EXAM_ACTIVITY_SQL),
+    "handoff_behaviour_shift": (jobs.handoff_behaviour_shift, a.HANDOFF_BEHAVIOUR_SHIFT_SQL),
+    "signin_surge_accounts": (jobs.signin_surge_accounts, a.SIGNIN_SURGE_ACCOUNTS_SQL),
     "export_header_check": (jobs.export_header_check, p.EXPORT_HEADER_CHECK_SQL),
 }
