@@ -29,6 +29,7 @@ from sharelens.plans import password_resets
 from sharelens.plans import registration as reg
 from sharelens.plans import scorecard as sc
 from sharelens.plans import sessions as ses
+from sharelens.plans import sharing_risk
 from sharelens.plans import signin_surges
 from sharelens.plans import table_profile as tp
 from sharelens.plans import timeline
@@ -37,7 +38,7 @@ from sharelens.functions.keys import clean_user_id
 from sharelens.session import ensure_utc, is_file, materialize, new_run_dir
 from sharelens.sources import exports, table_exports
 from sharelens.sources.tables import PROJECT_TABLES, Tables, table_path
-from sharelens.streaming import export_stream
+from sharelens.streaming import country_clashes, export_stream
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
@@ -508,3 +509,24 @@ def user_day_features(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "user_day_features")
     day_features.write_day_features(day_features.user_day_features(t.auth_events, t.content_activity, t.geo_blocks), path)
     return day_features.read_day_features(spark, path)
+
+
+def early_sharing_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of later use across countries, each account scored by what others teach.
+
+    The model for new accounts, learned from all, is saved below the shared folder.
+    """
+    t = _tables(spark, base)
+    accounts = materialize(sharing_risk.account_beginnings(t.auth_events, t.content_activity, t.geo_blocks))
+    if not accounts.isEmpty():
+        sharing_risk.learn_risk(accounts).write().save(new_run_dir(spark, "sharing_risk_model"))
+    return sharing_risk.cross_scored(accounts).select("user_id", "early_countries", "risk", "flagged_later")
+
+
+def stream_country_clashes(spark: SparkSession, base: str) -> DataFrame:
+    """Run the clash stream once over everything present in both logs and return all clashes."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "country_clashes")
+    out = os.path.join(run, "out")
+    country_clashes.start_clash_stream(spark, base, out, os.path.join(run, "checkpoint")).awaitTermination()
+    return country_clashes.country_clashes(spark, out)

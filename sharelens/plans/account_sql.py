@@ -158,3 +158,8 @@ resets AS (SELECT x.date, x.user_id, min(s.ts) AS reset_at FROM x JOIN a s ON s.
            WHERE s.event_type = 'resetPassword' AND s.ts > x.ts AND s.date <= x.date + 7 GROUP BY ALL)
 SELECT date, user_id, count(*) AS failures, count(*) FILTER (new) AS new_address_failures, any_value(entered_at) AS entered_at, any_value(reset_at) AS reset_at
 FROM x LEFT JOIN entries USING (date, user_id) LEFT JOIN resets USING (date, user_id) GROUP BY date, user_id"""
+
+STREAM_COUNTRY_CLASHES_SQL = "WITH " + _EVENTS + """,
+w AS (SELECT user_id, country, unnest([epoch_us(ts) // 1800000000, epoch_us(ts) // 1800000000 - 1]) AS slot FROM e WHERE country IS NOT NULL)
+SELECT user_id, make_timestamptz(slot * 1800000000) AS window_start, list_sort(list(DISTINCT country)) AS countries, count(*) AS events
+FROM w GROUP BY user_id, slot HAVING count(DISTINCT country) > 1"""

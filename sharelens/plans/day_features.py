@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.functions.ip import normalize_ip, with_public_ipv4
+from sharelens.functions.ip import address_key
 from sharelens.functions.time import MICROS_PER_DAY, utc_date
 from sharelens.plans.events import both_logs, with_country
 from sharelens.session import materialize
@@ -42,9 +42,9 @@ def user_day_features(auth: DataFrame, content: DataFrame, blocks: DataFrame, da
     daily = materialize(events.groupBy("user_id", utc_date(F.col("ts")).alias("day"), "ip_address", "user_agent").agg(
         F.count_if(kind == "signIn").alias("signins"), F.count_if(kind == "signInFailed").alias("failed_signins"),
         F.count_if(kind.isNull()).alias("content_events")))
-    public = (with_public_ipv4(daily.select("ip_address").distinct().withColumn("public_ip", normalize_ip(F.col("ip_address"))), "public_ip")
-              .select("ip_address", F.when(F.col("public_ipv4"), F.col("public_ip")).alias("public_ip"))
-              .filter(F.col("ip_address").isNotNull() & F.col("public_ip").isNotNull()))
+    # Dotted quads only: IPv6 addresses are not counted.
+    public = (daily.select("ip_address").distinct().withColumn("public_ip", address_key(F.col("ip_address")))
+              .filter(F.col("public_ip").contains(".")))
     located = with_country(daily.join(public, "ip_address", "left"), blocks)
     return located.groupBy("user_id", "day").agg(
         F.sum("signins").alias("signins"), F.sum("failed_signins").alias("failed_signins"), F.sum("content_events").alias("content_events"),

@@ -38,6 +38,8 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v

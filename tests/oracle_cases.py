@@ -78,5 +78,6 @@ CASES = {
     "unexplained_post_exam_activity": (jobs.unexplained_post_exam_activity, a.UNEXPLAINED_POST_EXAM_ACTIVITY_SQL),
     "handoff_behaviour_shift": (jobs.handoff_behaviour_shift, a.HANDOFF_BEHAVIOUR_SHIFT_SQL),
     "signin_surge_accounts": (jobs.signin_surge_accounts, a.SIGNIN_SURGE_ACCOUNTS_SQL),
+    "stream_country_clashes": (jobs.stream_country_clashes, a.STREAM_COUNTRY_CLASHES_SQL),
     "export_header_check": (jobs.export_header_check, p.EXPORT_HEADER_CHECK_SQL),
 }
