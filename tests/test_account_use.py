@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sharelens import jobs
+from sharelens.functions.ip import address_key
 from sharelens.operators.sequence import with_earlier
 from sharelens.plans import account_sql, day_features, sharing_risk, timeline
 from sharelens.sources.tables import Tables
@@ -89,3 +90,10 @@ def test_saved_risk_model_scores_new_accounts(spark, scratch):
     model.write().overwrite().save(f"{scratch}/model")
     again = sharing_risk.score_risk(PipelineModel.load(f"{scratch}/model"), accounts)
     assert normalize(spark_rows(again.select("user_id", "risk"))) == normalize(spark_rows(sharing_risk.score_risk(model, accounts).select("user_id", "risk")))
+
+
+def test_one_text_for_each_public_address(spark):
+    same = ["2001:DB8::1", " 2001:db8:0:0:0:0:0:1|10.0.0.1", "2001:0db8::0001"]
+    rows = [(v,) for v in [*same, "8.8.8.8:443", "8.8.8.8", "10.0.0.1", "fe80::1", "::ffff:8.8.8.8", "none", "", None, "4000::1"]]
+    got = [r.k for r in spark.createDataFrame(rows, "ip string").select(address_key(F.col("ip")).alias("k")).collect()]
+    assert got == ["20010DB8" + "0" * 23 + "1"] * 3 + ["8.8.8.8"] * 2 + [None] * 7
