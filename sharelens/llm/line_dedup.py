@@ -1,12 +1,14 @@
-"""Find lines that repeat earlier lines, exactly or but for one edited character.
-
-All in Spark's own functions.  One edit leaves two segments of a line as they were:
-what stands before the quarter it lies in, and what stands after.  Lines are indexed by
-both segments together with their length, once for each quarter, and probed as lines
-one character longer as well.  An index entry links its lines to the smallest of them;
-a banded bit-parallel edit distance confirms each link.  Lines of an entry that this
-leaves apart meet once more on their text without one character of the quarter, so that
-no two lines one edit apart are missed, however many share an entry.
+"""Find lines that repeat earlier lines, exactly or but for one edit.
+
+An edit replaces, adds or removes one character, or one whole word in lines of ten words
+and more, so that longer lines may differ by more characters.  All in Spark's own
+functions.  One edit leaves two segments of a line as they were: what stands before the
+stretch it lies in, and what stands after.  Lines are indexed by both segments together
+with their length, once for each stretch, and probed as lines one unit longer as well.
+An index entry links its lines to the smallest of them; a banded bit-parallel edit
+distance confirms each link.  Lines of an entry that this leaves apart meet once more on
+their text without one unit of the stretch, so that no two lines one edit apart are
+missed, however many share an entry.
 """
 
 from __future__ import annotations
@@ -18,26 +20,44 @@ from sharelens.llm.expressions import let
 from sharelens.llm.storage import stored
 from sharelens.operators.components import connected
 
-EDITS, PARTS = 1, 4
-#: Shorter lines only repeat exactly.
-LEAST_CHARS = 20
+EDITS = 1
+#: What separates the units that an edit changes.
+CHARACTERS, WORDS = "", " "
+#: Lines with fewer units only repeat exactly.
+LEAST = {CHARACTERS: 20, WORDS: 10}
+#: Stretches that a line is cut into; one of fewer than SHORT characters gets more, lest its segments be too common.
+PARTS, SHORT_PARTS, SHORT = 2, 4, 60
+#: Index slots of a line: the unit, how many units less the lines have that it is compared with, and the stretch.
+SLOTS = [(unit, less, part) for unit, parts in ((CHARACTERS, SHORT_PARTS), (WORDS, PARTS)) for less in range(EDITS + 1) for part in range(parts)]
+#: Units whose surroundings are hashed together.
+BLOCK = 64
 
 
-def segment_keys(line: Column, length: Column) -> list[Column]:
-    """Index keys of a line among lines of its own length, and of one character less."""
+def stretch(unit: str, size: Column, part: Column | int) -> tuple[Column, Column]:
+    """Where a stretch of a line of ``size`` units begins and ends; null for a stretch that such a line lacks."""
+    parts = F.when(size < SHORT, SHORT_PARTS).otherwise(PARTS) if unit == CHARACTERS else F.lit(PARTS)
+    there = (size >= LEAST[unit]) & (F.lit(part) < parts)
+    return tuple(F.when(there, F.floor(size * at / parts).cast("int")) for at in (F.lit(part), F.lit(part) + 1))
+
+
+def segment_keys(line: Column, lengths: dict[str, Column]) -> list[Column]:
+    """Index key of a line for each slot; null where it has none."""
     keys = []
-    for less in range(EDITS + 1):
-        size = length - less
-        for part in range(PARTS):
-            before, after = F.floor(size * part / PARTS).cast("int"), (size - F.floor(size * (part + 1) / PARTS)).cast("int")
-            keys.append(F.xxhash64(size, F.lit(part), F.left(line, before), F.right(line, after)))
+    for unit, less, part in SLOTS:
+        size = lengths[unit] - less
+        start, end = stretch(unit, size, part)
+        if unit == CHARACTERS:
+            kept = F.left(line, start), F.right(line, size - end)
+        else:
+            kept = F.call_function("substring_index", line, F.lit(unit), start), F.call_function("substring_index", line, F.lit(unit), end - size)
+        keys.append(F.when(start.isNotNull(), F.xxhash64(F.lit(unit), size, F.lit(part), *kept)))
     return keys
 
 
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether two texts are at most ``edits`` insertions, deletions or replacements apart.
+def within_edits(a: Column, b: Column, edits: int = EDITS, unit: str = CHARACTERS) -> Column:
+    """Whether two texts are at most ``edits`` insertions, deletions or replacements of units apart.
 
-    Bit d of state e says that the characters read of ``a`` can be matched with ``edits``
+    Bit d of state e says that the units read of ``a`` can be matched with ``edits``
     fewer and d more of ``b``, at the cost of e edits.
     """
     inside = (1 << 2 * edits + 1) - 1
@@ -57,34 +77,60 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         ends = F.pow(F.lit(2), F.size(y) - F.size(x) + edits).cast("int")
         return F.aggregate(steps, start, step, lambda s: s[f"s{edits}"].bitwiseAND(ends) != 0)
 
-    near = F.abs(F.length(a) - F.length(b)) <= edits
-    return F.when(near, let(F.split(a, ""), lambda x: let(F.split(b, ""), lambda y: compare(x, y)))).otherwise(False)
+    near = F.abs(count(a, unit) - count(b, unit)) <= edits
+    return F.when(near, let(F.split(a, unit), lambda x: let(F.split(b, unit), lambda y: compare(x, y)))).otherwise(False)
+
+
+def count(text: Column | str, unit: str) -> Column:
+    return F.length(text) if unit == CHARACTERS else F.size(F.split(text, unit))
 
 
-def links_at_one_place(members: DataFrame) -> DataFrame:
+def alike(a: Column, b: Column) -> Column:
+    """Whether two different lines are one edit apart."""
+    wordy = F.least(count(a, WORDS), count(b, WORDS)) >= LEAST[WORDS]
+    return (wordy & within_edits(a, b, unit=WORDS)) | within_edits(a, b)
+
+
+def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
     """Links a, b that join all lines of an index entry (columns key, slot, id, line) which are one edit apart.
 
-    Replaced characters leave lines that are equal without them, and at the same place;
-    a line with one character more is equal without it to the shorter one as it stands.
-    Lines are dealt out evenly first, since an entry may hold most of them.
+    Replaced units leave lines that are equal without them, and at the same place; a
+    line with one unit more is equal without it to the shorter one as it stands.  What
+    surrounds a block of units is hashed once for all of them, so that long lines take
+    little more than their length.  Lines are dealt out evenly first, since an entry may
+    hold most of them.
     """
-    length, part, own = F.length("line"), F.col("slot") % PARTS, F.col("slot") < PARTS
-    size = F.when(own, length).otherwise(length - 1)
-    before, end = F.floor(size * part / PARTS).cast("int"), (length - size + F.floor(size * (part + 1) / PARTS)).cast("int")
-    quarters = members.select("key", "id", own.alias("own"), F.substring("line", before + 1, end - before).alias("quarter")) \
-        .repartition("key", "id")
-
-    def spots(text: Column) -> Column:
-        def without(i: Column) -> Column:
-            rest = F.concat(F.left(text, i - 1), F.right(text, F.length(text) - i))
-            return F.xxhash64("key", F.when(F.col("own"), i).otherwise(0), rest)
-
-        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-        whole = F.when(F.col("own"), F.array(F.xxhash64("key", F.lit(0), text))).otherwise(F.array().cast("array<bigint>"))
-        return F.array_distinct(F.concat(whole, F.transform(places, without)))
-
-    met = quarters.select("id", "own", F.explode(spots(F.col("quarter"))).alias("spot"))
-    hubs = met.groupBy("spot").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
+    def of_slot(values: list[int]) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("slot"))
+
+    def cut(units: Column, start: Column, n: Column) -> Column:
+        return F.substring(units, start + 1, n) if unit == CHARACTERS else F.slice(units, start + 1, n)
+
+    members = members.where(F.col("slot").isin([i for i, slot in enumerate(SLOTS) if slot[0] == unit])) \
+        .select("key", "id", "line", of_slot([s[1] for s in SLOTS]).alias("less"), of_slot([s[2] for s in SLOTS]).alias("part"))
+    start, end = stretch(unit, count("line", unit) - F.col("less"), F.col("part"))
+    units = F.col("line") if unit == CHARACTERS else F.split("line", unit)
+    members = members.withColumn("start", start).withColumn("n", end - start) \
+        .select("key", "id", "less", "n", cut(units, F.col("start"), F.col("n") + F.col("less")).alias("units")).repartition("key", "id")
+
+    def spots(block: Column) -> Column:
+        begin = block * BLOCK
+        size = F.least(F.lit(BLOCK), F.col("n") - begin) + F.col("less")
+        around = F.xxhash64("key", block, cut(F.col("units"), F.lit(0), begin), cut(F.col("units"), begin + size, F.col("n") + F.col("less") - begin - size))
+
+        def without(inner: Column, rest: Column, i: Column) -> Column:
+            left = F.concat(cut(inner, F.lit(0), i), cut(inner, i + 1, size - i - 1))
+            return F.xxhash64(rest, F.when(F.col("less") == 0, i + 1).otherwise(0), left)
+
+        def at_block(inner: Column, rest: Column) -> Column:
+            whole = F.when(F.col("less") == 0, F.array(F.xxhash64(rest, F.lit(0), inner))).otherwise(F.array().cast("array<bigint>"))
+            return F.concat(whole, F.transform(F.sequence(F.lit(0), size - 1), lambda i: without(inner, rest, i)))
+
+        return let(cut(F.col("units"), begin, size), lambda inner: let(around, lambda rest: at_block(inner, rest)))
+
+    blocks = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK).cast("int"))
+    met = members.select("id", "less", F.explode(F.array_distinct(F.flatten(F.transform(blocks, spots)))).alias("spot"))
+    hubs = met.groupBy("spot").agg(F.min(F.when(F.col("less") == 0, F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
     return met.join(hubs.select("spot", "a"), "spot").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
@@ -98,15 +144,17 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     line = F.trim("line")
-    keys = [f"k{i}" for i in range(PARTS * (EDITS + 1))]
+    keys = [f"k{i}" for i in range(len(SLOTS))]
+    lengths = {CHARACTERS: F.col("length"), WORDS: F.col("words")}
     lines = stored(docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-                   .select("doc_id", "line_no", F.length(line).alias("length"), line.alias("line"))
-                   .select("doc_id", "line_no", "length", F.when(F.col("length") > 0, F.xxhash64("line")).alias("id"),
-                           *[k.alias(n) for n, k in zip(keys, segment_keys(F.col("line"), F.col("length")))]), "lines")
+                   .select("doc_id", "line_no", line.alias("line"))
+                   .select("doc_id", "line_no", "line", count("line", CHARACTERS).alias("length"), count("line", WORDS).alias("words"))
+                   .select("doc_id", "line_no", F.when(F.col("length") > 0, F.xxhash64("line")).alias("id"),
+                           *[k.alias(n) for n, k in zip(keys, segment_keys(F.col("line"), lengths))]), "lines")
     place = F.struct("doc_id", "line_no")
-    kinds = lines.where("id is not null").groupBy("id", "length").agg(F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in keys])
+    kinds = lines.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in keys])
 
-    indexed = kinds.where(F.col("length") >= LEAST_CHARS).select("id", F.posexplode(F.array(*keys)).alias("slot", "key"))
+    indexed = kinds.select("id", F.posexplode(F.array(*keys)).alias("slot", "key")).where("key is not null")
     centres = indexed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
     entries = stored(indexed.join(centres, "key").select("key", "slot", "id", "a", "members"), "line-entries")
     pairs = entries.where("id <> a").select("a", F.col("id").alias("b")).distinct()
@@ -118,14 +166,16 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
                    .select("ids", line.alias("line")).where(F.array_contains("ids", F.xxhash64("line")))
                    .select(F.xxhash64("line").alias("id"), "line"), "line-texts").dropDuplicates(["id"])
     links = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b") \
-        .where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
+        .where(alike(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
     classes = connected(links).toDF("id", "class")
     crowded = entries.where("members > 2").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     apart = crowded.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
     members = stored(crowded.join(apart, "key").select("key", "slot", "id"), "lines-apart")
     if not members.isEmpty():
-        classes = connected(classes.toDF("a", "b").union(links_at_one_place(members.join(texts, "id")))).toDF("id", "class")
+        members = members.join(texts, "id")
+        found = links_at_one_place(members, CHARACTERS).union(links_at_one_place(members, WORDS))
+        classes = connected(classes.toDF("a", "b").union(found)).toDF("id", "class")
     named = lines.where("id is not null").groupBy("id").agg(F.min(place).alias("first")) \
         .join(classes, "id", "left").select("id", F.coalesce("class", "id").alias("class"), "first")
     firsts = named.join(named.groupBy("class").agg(F.min("first").alias("kept")), "class").select("id", "kept")

@@ -140,8 +140,8 @@ def test_repeated_lines(spark, empty):
 
 
 def test_all_lines_one_edit_apart_are_linked(spark):
-    """Every copy is one edit from the first line, and most are two from each other."""
-    line, rng = words(21, 18)[:81], random.Random(4)
+    """Every copy is one edit from the first line, and most are two from each other; one word, so that only characters count."""
+    line, rng = words(21, 18).replace(" ", "-")[:81], random.Random(4)
     copies = [line[:i] + "#" + line[i + 1:] for i in rng.sample(range(81), 40)]
     copies += [line[:i] + "+" + line[i:] for i in (0, 20, 41, 81)] + [line[:i] + line[i + 1:] for i in (0, 20, 41, 80)]
     apart = [line[:i] + "##" + line[i + 2:] for i in (3, 33, 63)]
@@ -152,6 +152,42 @@ def test_all_lines_one_edit_apart_are_linked(spark):
     assert got == set(range(1, len(copies) + 1)) | {len(copies) + 1 + i for i in near}
 
 
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edited_lines_match_brute_force(spark):
+    """Crowds of lines with words or characters replaced, added and removed, short and long."""
+    rng, lines = random.Random(8), []
+    for size in (4, 9, 10, 11, 24, 150):
+        base = words(size, size).split()
+        for _ in range(36):
+            found = list(base)
+            for _ in range(rng.choice((1, 1, 2))):
+                at = rng.randrange(len(found))
+                found[at:at + 1] = rng.choice(([], ["new"], ["new" + str(at)], [found[at], "new"], [found[at][1:]], [found[at] + "x"], [""]))
+            lines.append(" ".join(found).strip())
+            if rng.random() < 0.2:  # A blank less joins two words.
+                lines.append(lines[-1].replace(" ", "", 1))
+    lines = list(dict.fromkeys(lines))
+    group = list(range(len(lines)))
+    for b, y in enumerate(lines):
+        for a, x in enumerate(lines[:b]):
+            if group[a] == group[b] or abs(len(x) - len(y)) > 12:
+                continue
+            by_word = min(x.count(" "), y.count(" ")) >= 9 and edits_between(x.split(" "), y.split(" ")) <= 1
+            if by_word or min(len(x), len(y)) >= 20 and abs(len(x) - len(y)) <= 1 and edits_between(x, y) <= 1:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect() if r.repeated}
+    assert len(set(group)) > 20 and got == {i for i, g in enumerate(group) if g != i}
+
+
 def test_edited_copies_of_items_are_found(spark, empty):
     item = words(5, 40).split()
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
