@@ -147,20 +147,23 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     keys = [f"k{i}" for i in range(len(SLOTS))]
     lengths = {CHARACTERS: F.col("length"), WORDS: F.col("words")}
     lines = stored(docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-                   .select("doc_id", "line_no", line.alias("line"))
-                   .select("doc_id", "line_no", "line", count("line", CHARACTERS).alias("length"), count("line", WORDS).alias("words"))
-                   .select("doc_id", "line_no", F.when(F.col("length") > 0, F.xxhash64("line")).alias("id"),
-                           *[k.alias(n) for n, k in zip(keys, segment_keys(F.col("line"), lengths))]), "lines")
+                   .select("doc_id", "line_no", F.when(line != "", F.xxhash64(line)).alias("id")), "lines")
     place = F.struct("doc_id", "line_no")
-    kinds = lines.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in keys])
 
+    # Keys are made from the texts once more, as they would take more room than the lines' numbers.
+    kinds = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(line.alias("line")) \
+        .select("line", count("line", CHARACTERS).alias("length"), count("line", WORDS).alias("words")) \
+        .where((F.col("length") >= LEAST[CHARACTERS]) | (F.col("words") >= LEAST[WORDS])) \
+        .select(F.xxhash64("line").alias("id"), *[k.alias(n) for n, k in zip(keys, segment_keys(F.col("line"), lengths))]) \
+        .groupBy("id").agg(*[F.first(k).alias(k) for k in keys])
     indexed = kinds.select("id", F.posexplode(F.array(*keys)).alias("slot", "key")).where("key is not null")
     centres = indexed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
     entries = stored(indexed.join(centres, "key").select("key", "slot", "id", "a", "members"), "line-entries")
     pairs = entries.where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
     # The texts of the lines in question, from one document that holds each.
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(kinds.select("id", "doc_id"), "id") \
+    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct() \
+        .join(lines.groupBy("id").agg(F.min("doc_id").alias("doc_id")), "id") \
         .groupBy("doc_id").agg(F.collect_set("id").alias("ids"))
     texts = stored(docs.join(asked, "doc_id").select("ids", F.explode(F.split("text", "\n")).alias("line"))
                    .select("ids", line.alias("line")).where(F.array_contains("ids", F.xxhash64("line")))
