@@ -29,8 +29,8 @@ LEAST = {CHARACTERS: 20, WORDS: 10}
 PARTS, SHORT_PARTS, SHORT = 2, 4, 60
 #: Index slots of a line: the unit, how many units less the lines have that it is compared with, and the stretch.
 SLOTS = [(unit, less, part) for unit, parts in ((CHARACTERS, SHORT_PARTS), (WORDS, PARTS)) for less in range(EDITS + 1) for part in range(parts)]
-#: Units whose surroundings are hashed together.
-BLOCK = 64
+#: Units whose surroundings are compared together.
+BLOCK = 8
 
 
 def stretch(unit: str, size: Column, part: Column | int) -> tuple[Column, Column]:
@@ -92,13 +92,13 @@ def alike(a: Column, b: Column) -> Column:
 
 
 def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
-    """Links a, b that join all lines of an index entry (columns key, slot, id, line) which are one edit apart.
+    """Links a, b that join the classes of an index entry's lines (key, slot, id, class, line) which are one edit apart.
 
     Replaced units leave lines that are equal without them, and at the same place; a
-    line with one unit more is equal without it to the shorter one as it stands.  What
-    surrounds a block of units is hashed once for all of them, so that long lines take
-    little more than their length.  Lines are dealt out evenly first, since an entry may
-    hold most of them.
+    line with one unit more is equal without it to the shorter one as it stands.  Lines
+    first meet on all that surrounds a block of units, and only where several classes
+    meet are single units left out.  Lines are dealt out evenly before, since an entry
+    may hold most of them.
     """
     def of_slot(values: list[int]) -> Column:
         return F.get(F.array(*map(F.lit, values)), F.col("slot"))
@@ -106,34 +106,43 @@ def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
     def cut(units: Column, start: Column, n: Column) -> Column:
         return F.substring(units, start + 1, n) if unit == CHARACTERS else F.slice(units, start + 1, n)
 
-    members = members.where(F.col("slot").isin([i for i, slot in enumerate(SLOTS) if slot[0] == unit])) \
-        .select("key", "id", "line", of_slot([s[1] for s in SLOTS]).alias("less"), of_slot([s[2] for s in SLOTS]).alias("part"))
+    members = members.withColumns({"less": of_slot([s[1] for s in SLOTS]), "part": of_slot([s[2] for s in SLOTS])})
     start, end = stretch(unit, count("line", unit) - F.col("less"), F.col("part"))
     units = F.col("line") if unit == CHARACTERS else F.split("line", unit)
     members = members.withColumn("start", start).withColumn("n", end - start) \
-        .select("key", "id", "less", "n", cut(units, F.col("start"), F.col("n") + F.col("less")).alias("units")).repartition("key", "id")
+        .select("key", "id", "class", "less", "n", cut(units, F.col("start"), F.col("n") + F.col("less")).alias("units")).repartition("key", "id")
 
-    def spots(block: Column) -> Column:
+    def block_at(block: Column) -> Column:
         begin = block * BLOCK
         size = F.least(F.lit(BLOCK), F.col("n") - begin) + F.col("less")
-        around = F.xxhash64("key", block, cut(F.col("units"), F.lit(0), begin), cut(F.col("units"), begin + size, F.col("n") + F.col("less") - begin - size))
+        after = begin + size
+        around = F.xxhash64("key", block, cut(F.col("units"), F.lit(0), begin), cut(F.col("units"), after, F.col("n") + F.col("less") - after))
+        return F.struct(around.alias("around"), cut(F.col("units"), begin, size).alias("inner"), size.alias("size"))
 
-        def without(inner: Column, rest: Column, i: Column) -> Column:
-            left = F.concat(cut(inner, F.lit(0), i), cut(inner, i + 1, size - i - 1))
-            return F.xxhash64(rest, F.when(F.col("less") == 0, i + 1).otherwise(0), left)
-
-        def at_block(inner: Column, rest: Column) -> Column:
-            whole = F.when(F.col("less") == 0, F.array(F.xxhash64(rest, F.lit(0), inner))).otherwise(F.array().cast("array<bigint>"))
-            return F.concat(whole, F.transform(F.sequence(F.lit(0), size - 1), lambda i: without(inner, rest, i)))
+    blocks = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK).cast("int"))
+    blocks = members.select("id", "class", "less", F.inline(F.transform(blocks, block_at)))
+    mixed = blocks.groupBy("around").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("around")
 
-        return let(cut(F.col("units"), begin, size), lambda inner: let(around, lambda rest: at_block(inner, rest)))
+    def without(i: Column) -> Column:
+        rest = F.concat(cut(F.col("inner"), F.lit(0), i), cut(F.col("inner"), i + 1, F.col("size") - i - 1))
+        return F.xxhash64("around", F.when(F.col("less") == 0, i + 1).otherwise(0), rest)
 
-    blocks = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK).cast("int"))
-    met = members.select("id", "less", F.explode(F.array_distinct(F.flatten(F.transform(blocks, spots)))).alias("spot"))
+    whole = F.when(F.col("less") == 0, F.array(F.xxhash64("around", F.lit(0), "inner"))).otherwise(F.array().cast("array<bigint>"))
+    spots = F.array_distinct(F.concat(whole, F.transform(F.sequence(F.lit(0), F.col("size") - 1), without)))
+    met = blocks.join(mixed, "around").select("id", "less", F.explode(spots).alias("spot"))
     hubs = met.groupBy("spot").agg(F.min(F.when(F.col("less") == 0, F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
     return met.join(hubs.select("spot", "a"), "spot").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
+def members_apart(entries: DataFrame, classes: DataFrame, unit: str) -> DataFrame:
+    """Lines of the index entries for edits of ``unit`` that hold lines of several classes."""
+    slots = [i for i, slot in enumerate(SLOTS) if slot[0] == unit]
+    crowded = entries.where((F.col("members") > 2) & F.col("slot").isin(slots)) \
+        .join(classes, "id", "left").select("key", "slot", "id", F.coalesce("class", "id").alias("class"))
+    apart = crowded.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    return stored(crowded.join(apart, "key"), "lines-apart")
+
+
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, n_lines, repeated``: the numbers (from 0) of each text's lines that repeat an earlier line.
 
@@ -172,13 +181,11 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .where(alike(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
     classes = connected(links).toDF("id", "class")
-    crowded = entries.where("members > 2").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    apart = crowded.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-    members = stored(crowded.join(apart, "key").select("key", "slot", "id"), "lines-apart")
-    if not members.isEmpty():
-        members = members.join(texts, "id")
-        found = links_at_one_place(members, CHARACTERS).union(links_at_one_place(members, WORDS))
-        classes = connected(classes.toDF("a", "b").union(found)).toDF("id", "class")
+    for unit in (WORDS, CHARACTERS):
+        members = members_apart(entries, classes, unit)
+        if not members.isEmpty():
+            found = links_at_one_place(members.join(texts, "id"), unit)
+            classes = connected(classes.toDF("a", "b").union(found)).toDF("id", "class")
     named = lines.where("id is not null").groupBy("id").agg(F.min(place).alias("first")) \
         .join(classes, "id", "left").select("id", F.coalesce("class", "id").alias("class"), "first")
     firsts = named.join(named.groupBy("class").agg(F.min("first").alias("kept")), "class").select("id", "kept")
