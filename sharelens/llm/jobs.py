@@ -75,7 +75,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every document that repeat an earlier line, but for one character at most."""
+    """Lines of every document that repeat an earlier line, but for one character, or one word of a long line, at most."""
     return line_dedup.repeated_lines(documents(spark, folder))
 
 
