@@ -29,8 +29,8 @@ LEAST = {CHARACTERS: 20, WORDS: 10}
 PARTS, SHORT_PARTS, SHORT = 2, 4, 60
 #: Index slots of a line: the unit, how many units less the lines have that it is compared with, and the stretch.
 SLOTS = [(unit, less, part) for unit, parts in ((CHARACTERS, SHORT_PARTS), (WORDS, PARTS)) for less in range(EDITS + 1) for part in range(parts)]
-#: Units whose surroundings are compared together.
-BLOCK = 8
+#: Units that are left out one by one; a longer stretch is halved first.
+FEW = 4
 
 
 def stretch(unit: str, size: Column, part: Column | int) -> tuple[Column, Column]:
@@ -91,56 +91,58 @@ def alike(a: Column, b: Column) -> Column:
     return (wordy & within_edits(a, b, unit=WORDS)) | within_edits(a, b)
 
 
-def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
-    """Links a, b that join the classes of an index entry's lines (key, slot, id, class, line) which are one edit apart.
+def of_several_classes(rows: DataFrame, group: str) -> DataFrame:
+    """Rows of the groups whose lines may link classes: they are of several, and one has no unit too many."""
+    groups = rows.groupBy(group).agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("less").alias("least"))
+    return rows.join(groups.where("low < high and least = 0").select(group), group)
 
-    Replaced units leave lines that are equal without them, and at the same place; a
-    line with one unit more is equal without it to the shorter one as it stands.  Lines
-    first meet on all that surrounds a block of units, and only where several classes
-    meet are single units left out.  Lines are dealt out evenly before, since an entry
-    may hold most of them.
-    """
-    def of_slot(values: list[int]) -> Column:
-        return F.get(F.array(*map(F.lit, values)), F.col("slot"))
 
-    def cut(units: Column, start: Column, n: Column) -> Column:
-        return F.substring(units, start + 1, n) if unit == CHARACTERS else F.slice(units, start + 1, n)
+def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
+    """Links a, b that join the classes of an index entry's lines (key, slot, less, id, class, line) which are one edit apart.
+
+    An edit lies in one half of the stretch and leaves the other as it was.  So lines meet
+    again on each half, and those of several classes go on with the half that is left,
+    until that has few units.  Replaced units leave lines that are equal without them, and
+    at the same place; a line with one unit more is equal without it to the shorter one as
+    it stands.  Lines are dealt out evenly before each step, since an entry may hold most
+    of them.
+    """
+    def cut(units: Column, start: Column | int, n: Column | int) -> Column:
+        start, n = F.lit(start) + 1, F.lit(n)
+        return F.substring(units, start, n) if unit == CHARACTERS else F.slice(units, start, n)
 
-    members = members.withColumns({"less": of_slot([s[1] for s in SLOTS]), "part": of_slot([s[2] for s in SLOTS])})
-    start, end = stretch(unit, count("line", unit) - F.col("less"), F.col("part"))
-    units = F.col("line") if unit == CHARACTERS else F.split("line", unit)
-    members = members.withColumn("start", start).withColumn("n", end - start) \
-        .select("key", "id", "class", "less", "n", cut(units, F.col("start"), F.col("n") + F.col("less")).alias("units")).repartition("key", "id")
+    n, less, units = F.col("n"), F.col("less"), F.col("units")
+    start, end = stretch(unit, count("line", unit) - less, F.get(F.array(*[F.lit(slot[2]) for slot in SLOTS]), F.col("slot")))
+    lines = members.withColumns({"start": start, "n": end - start, "units": F.col("line") if unit == CHARACTERS else F.split("line", unit)}) \
+        .select(F.col("key").alias("around"), "id", "class", "less", "n", cut(units, F.col("start"), n + less).alias("units"))
 
-    def block_at(block: Column) -> Column:
-        begin = block * BLOCK
-        size = F.least(F.lit(BLOCK), F.col("n") - begin) + F.col("less")
-        after = begin + size
-        around = F.xxhash64("key", block, cut(F.col("units"), F.lit(0), begin), cut(F.col("units"), after, F.col("n") + F.col("less") - after))
-        return F.struct(around.alias("around"), cut(F.col("units"), begin, size).alias("inner"), size.alias("size"))
+    def half(start: Column | int, size: Column, kept: Column) -> Column:
+        return F.struct(F.xxhash64("around", F.lit(start) > 0, kept).alias("around"), size.alias("n"), cut(units, start, size + less).alias("units"))
 
-    blocks = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK).cast("int"))
-    blocks = members.select("id", "class", "less", F.inline(F.transform(blocks, block_at)))
-    mixed = blocks.groupBy("around").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("around")
+    middle = F.floor(n / 2).cast("int")
+    halves = F.array(half(0, middle, cut(units, middle + less, n - middle)), half(middle, n - middle, cut(units, 0, middle)))
+    short, long = lines.where(n <= FEW), lines.where(n > FEW)
+    while not long.isEmpty():
+        met = stored(of_several_classes(long.repartition("around", "id").select("id", "class", "less", F.inline(halves)), "around"), "line-halves")
+        short, long = short.unionByName(met.where(n <= FEW)), met.where(n > FEW)
 
     def without(i: Column) -> Column:
-        rest = F.concat(cut(F.col("inner"), F.lit(0), i), cut(F.col("inner"), i + 1, F.col("size") - i - 1))
-        return F.xxhash64("around", F.when(F.col("less") == 0, i + 1).otherwise(0), rest)
+        rest = F.concat(cut(units, 0, i), cut(units, i + 1, n + less - i - 1))
+        return F.xxhash64("around", F.when(less == 0, i + 1).otherwise(0), rest)
 
-    whole = F.when(F.col("less") == 0, F.array(F.xxhash64("around", F.lit(0), "inner"))).otherwise(F.array().cast("array<bigint>"))
-    spots = F.array_distinct(F.concat(whole, F.transform(F.sequence(F.lit(0), F.col("size") - 1), without)))
-    met = blocks.join(mixed, "around").select("id", "less", F.explode(spots).alias("spot"))
-    hubs = met.groupBy("spot").agg(F.min(F.when(F.col("less") == 0, F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
+    whole = F.when(less == 0, F.array(F.xxhash64("around", F.lit(0), "units"))).otherwise(F.array().cast("array<bigint>"))
+    spots = F.array_distinct(F.concat(whole, F.transform(F.sequence(F.lit(0), n + less - 1), without)))
+    met = short.select("id", "less", F.explode(spots).alias("spot"))
+    hubs = met.groupBy("spot").agg(F.min(F.when(less == 0, F.col("id"))).alias("a"), F.count("*").alias("n")).where("a is not null and n > 1")
     return met.join(hubs.select("spot", "a"), "spot").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
 def members_apart(entries: DataFrame, classes: DataFrame, unit: str) -> DataFrame:
-    """Lines of the index entries for edits of ``unit`` that hold lines of several classes."""
+    """Lines of the index entries for edits of ``unit`` that may still link classes."""
     slots = [i for i, slot in enumerate(SLOTS) if slot[0] == unit]
-    crowded = entries.where((F.col("members") > 2) & F.col("slot").isin(slots)) \
-        .join(classes, "id", "left").select("key", "slot", "id", F.coalesce("class", "id").alias("class"))
-    apart = crowded.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-    return stored(crowded.join(apart, "key"), "lines-apart")
+    crowded = entries.where((F.col("members") > 2) & F.col("slot").isin(slots)).join(classes, "id", "left") \
+        .select("key", "slot", F.get(F.array(*[F.lit(slot[1]) for slot in SLOTS]), F.col("slot")).alias("less"), "id", F.coalesce("class", "id").alias("class"))
+    return stored(of_several_classes(crowded, "key"), "lines-apart")
 
 
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -153,6 +153,12 @@ def test_all_lines_one_edit_apart_are_linked(spark):
 
 
 def edits_between(a, b):
+    while a and b and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    while a and b and a[-1] == b[-1]:
+        a, b = a[:-1], b[:-1]
+    if min(len(a), len(b)) > 40:  # Both ends of what is left differ, so it takes two edits at least.
+        return 2
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         last, row[0] = row[0], i
