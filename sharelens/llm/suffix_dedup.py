@@ -170,8 +170,9 @@ def span_texts(docs: DataFrame, length: int, wanted, crowded) -> DataFrame:
             spans.keep(may_hold(wanted.value, spans.anchor ^ spans.doc.astype(np.uint64)))
             if not len(spans.start):
                 continue
-            times = np.where(may_hold(crowded.value, spans.anchor), spans.count, 1)
-            single = np.repeat(times == spans.count, times)
+            dealt = may_hold(crowded.value, spans.anchor)
+            times = np.where(dealt, spans.count, 1)
+            single = np.repeat(dealt, times)
             step = np.arange(len(single)) - np.repeat(np.cumsum(times) - times, times)
             spans.keep(np.repeat(np.arange(len(times)), times))
             start, size = spans.start + step, np.where(single, length, spans.count + length - 1)

@@ -58,6 +58,20 @@ def test_repeated_bytes_match_brute_force(spark):
     assert removed(spark, docs) == brute_force(docs, 50)
 
 
+def test_a_document_of_one_stretch_is_found_inside_longer_ones(spark):
+    rng = random.Random(8)
+    docs = []
+    for i in range(0, 120, 3):
+        text = "".join(rng.choices("abcdefghij ", k=150))
+        docs += [(i, text), (i + 1, text[50:100]), (i + 2, "-" + text[20:70] + "-")]
+    # Tables this small would end in one task, where all stretches meet whatever their keys.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert removed(spark, docs) == brute_force(docs, 50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_crowded_anchors_are_dealt_out_by_stretch(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CROWD", 2)
     docs = made_up_documents()
