@@ -1,21 +1,5 @@
 """Intermediate results on shared storage."""
 
-from __future__ import annotations
+from sharelens.session import stored
 
-from pyspark.sql import DataFrame
-
-from sharelens.session import new_run_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet below the cluster's shared folder and go on from there.
-
-    Later reads take only the columns they need, and survive lost executors.  The
-    folder is removed when the application ends.
-    """
-    spark = df.sparkSession
-    folder = new_run_dir(spark, purpose)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    df.write.parquet(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.parquet(folder)
+__all__ = ["stored"]

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharelens.functions.ip import address_key
 from sharelens.functions.time import MICROS_PER_DAY, utc_date
 from sharelens.plans.events import both_logs, with_country
-from sharelens.session import materialize
+from sharelens.session import stored
 
 
 COLUMNS = "user_id string, signins bigint, failed_signins bigint, content_events bigint, public_ips bigint, devices bigint, countries bigint, day date"
@@ -38,18 +38,24 @@ def user_day_features(auth: DataFrame, content: DataFrame, blocks: DataFrame, da
         raise ValueError("days must name at least one date")
     events = both_logs(events_of_days(auth, "event_timestamp", days).withColumn("event_type", F.coalesce("event_type", F.lit(""))),
                        events_of_days(content, "activity_timestamp", days))
+    addresses = stored(events.select("ip_address").filter(F.col("ip_address").isNotNull()).distinct(), "addresses")
+    key = address_key(F.col("address"))
+    # Dotted quads only: IPv6 addresses are not counted.
+    places = with_country(addresses.withColumn("address", F.col("ip_address")), blocks).select(
+        F.col("address").alias("ip_address"), "country", F.when(key.contains("."), key).alias("public_ip"))
+    # Within one user's day, a 64-bit hash tells devices apart.
+    device = F.when(F.col("user_agent").isNotNull(), F.xxhash64("user_agent"))
+    rows = (events.select("user_id", utc_date(F.col("ts")).alias("day"), "event_type", "ip_address", device.alias("device"))
+            .join(places, "ip_address", "left").drop("ip_address").repartition("user_id", "day"))
+    # Counting first appearances needs no further shuffle, unlike several distinct counts.
+    counted = {"public_ips": "public_ip", "devices": "device", "countries": "country"}
+    for name, column in counted.items():
+        same = Window.partitionBy("user_id", "day", column).orderBy(column)
+        rows = rows.withColumn(name, F.col(column).isNotNull() & (F.row_number().over(same) == 1))
     kind = F.col("event_type")
-    daily = materialize(events.groupBy("user_id", utc_date(F.col("ts")).alias("day"), "ip_address", "user_agent").agg(
+    return rows.groupBy("user_id", "day").agg(
         F.count_if(kind == "signIn").alias("signins"), F.count_if(kind == "signInFailed").alias("failed_signins"),
-        F.count_if(kind.isNull()).alias("content_events")))
-    # Dotted quads only: IPv6 addresses are not counted.
-    public = (daily.select("ip_address").distinct().withColumn("public_ip", address_key(F.col("ip_address")))
-              .filter(F.col("public_ip").contains(".")))
-    located = with_country(daily.join(public, "ip_address", "left"), blocks)
-    return located.groupBy("user_id", "day").agg(
-        F.sum("signins").alias("signins"), F.sum("failed_signins").alias("failed_signins"), F.sum("content_events").alias("content_events"),
-        F.count_distinct("public_ip").alias("public_ips"), F.count_distinct("user_agent").alias("devices"),
-        F.count_distinct("country").alias("countries"))
+        F.count_if(kind.isNull()).alias("content_events"), *[F.count_if(name).alias(name) for name in counted])
 
 
 def write_day_features(features: DataFrame, path: str) -> None:

@@ -80,6 +80,20 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, purpose: str):
+    """Write ``df`` once as Parquet below the cluster's shared folder and go on from there.
+
+    Later reads take only the columns they need, and survive lost executors; repeated
+    texts take little room.  The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, purpose)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    df.write.parquet(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
