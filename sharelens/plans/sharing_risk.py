@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sharelens.functions.time import MICROS_PER_HOUR, elapsed_micros, utc_date
 from sharelens.plans.events import both_logs, with_country
 from sharelens.plans.geo_entropy import features_from_country_days
-from sharelens.session import materialize
+from sharelens.session import stored
 
 EARLY_HOURS = 336
 FOLDS = 5
@@ -25,20 +25,22 @@ def account_beginnings(auth: DataFrame, content: DataFrame, blocks: DataFrame, e
 
     ``foreign_share`` is the share of early located events outside the account's main country.
     """
-    events = both_logs(auth, content)
+    # Devices are only counted, so a hash stands in for the long text.
+    device = F.when(F.col("user_agent").isNotNull(), F.xxhash64("user_agent"))
+    events = both_logs(auth, content).select("user_id", "ts", "ip_address", device.alias("device"))
     begins = events.groupBy("user_id").agg(F.min("ts").alias("begin"))
     early = elapsed_micros(F.col("begin"), F.col("ts")) < early_hours * MICROS_PER_HOUR
-    daily = materialize(events.join(begins, "user_id").groupBy(
-        "user_id", early.alias("early"), utc_date(F.col("ts")).alias("day"), "ip_address", "user_agent").agg(F.count(F.lit(1)).alias("events")))
-    located = materialize(with_country(daily.withColumn("address", F.col("ip_address")), blocks))
+    daily = stored(events.join(begins, "user_id").groupBy(
+        "user_id", early.alias("early"), utc_date(F.col("ts")).alias("day"), "ip_address", "device").agg(F.count(F.lit(1)).alias("events")), "account-days")
+    located = stored(with_country(daily.withColumn("address", F.col("ip_address")), blocks), "located-days")
 
     later = located.filter(~F.col("early") & F.col("country").isNotNull()).groupBy("user_id", "day", "country").agg(F.sum("events").alias("events"))
-    flagged = features_from_country_days(materialize(later)).select("user_id", F.col("geo_flag").alias("flagged_later"))
+    flagged = features_from_country_days(stored(later, "later-days")).select("user_id", F.col("geo_flag").alias("flagged_later"))
 
     first = located.filter("early")
     by_country = first.filter(F.col("country").isNotNull()).groupBy("user_id", "country").agg(F.sum("events").alias("n"))
     countries = by_country.groupBy("user_id").agg(F.count(F.lit(1)).alias("early_countries"), (1 - F.max("n") / F.sum("n")).alias("foreign_share"))
-    use = first.groupBy("user_id").agg(F.count_distinct("user_agent").alias("devices"), F.count_distinct("address").alias("addresses"),
+    use = first.groupBy("user_id").agg(F.count_distinct("device").alias("devices"), F.count_distinct("address").alias("addresses"),
                                        F.count_distinct("day").alias("days"), F.sum("events").alias("events"))
     rows = flagged.join(use, "user_id", "left").join(countries, "user_id", "left").fillna(0)
     return rows.select(
