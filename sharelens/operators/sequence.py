@@ -27,7 +27,8 @@ def with_previous(df: DataFrame, key: str, order_cols: list[str], values: list[s
     w_in = Window.partitionBy(key, "_bucket").orderBy(*ordering)
     w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     payload = F.struct(*[F.col(v).alias(v) for v in values])
-    staged = (df.withColumn("_bucket", bucket)
+    # Dealt out before the payload is added, so that no value is moved twice.
+    staged = (df.withColumn("_bucket", bucket).repartition(key, "_bucket")
               .withColumn("_payload", payload)
               .withColumn("_rn", F.row_number().over(w_in))
               .withColumn("_prev", F.lag("_payload", 1).over(w_in))

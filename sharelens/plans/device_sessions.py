@@ -13,15 +13,16 @@ from sharelens.functions.keys import agent_fingerprint
 from sharelens.functions.time import MICROS_PER_MINUTE, elapsed_micros
 from sharelens.operators.intervals import bucket_of
 from sharelens.operators.sequence import with_earlier, with_previous
-from sharelens.session import materialize
+from sharelens.session import stored
 
 
 def session_ends(activity: DataFrame, pause_minutes: float = 30.0) -> DataFrame:
     """``user_id, ts, begun, ended``: device sessions that begin and end at each moment."""
+    # Repeated events stay in: they follow each other without a pause.
     events = (activity.filter(F.col("user_id").isNotNull() & F.col("activity_timestamp").isNotNull()
                               & (F.col("user_agent") != ""))
-              .select(F.struct("user_id", agent_fingerprint(F.col("user_agent")).alias("agent")).alias("device"),
-                      F.col("activity_timestamp").alias("ts")).distinct())
+              .select(F.struct("user_id", F.unhex(agent_fingerprint(F.col("user_agent"))).alias("agent")).alias("device"),
+                      F.col("activity_timestamp").alias("ts")))
     pause = elapsed_micros(F.col("prev_ts"), F.col("ts"))
     # One row per session: its begin, and the end of the device's session before it.
     begins = (with_previous(events, "device", ["ts"], ["ts"], bucket_of(F.col("ts")))
@@ -38,7 +39,7 @@ def session_ends(activity: DataFrame, pause_minutes: float = 30.0) -> DataFrame:
 
 def peak_device_concurrency(activity: DataFrame, pause_minutes: float = 30.0) -> DataFrame:
     """Per user: device sessions, the most at one moment, when that was first, and minutes with several."""
-    moments = materialize(session_ends(activity, pause_minutes))
+    moments = stored(session_ends(activity, pause_minutes), "session-ends")
     open_ = with_earlier(moments, "user_id", ["ts"],
                          {"still_open": ("sum", F.col("begun") - F.col("ended")), "since": ("max", F.col("ts"))},
                          bucket_of(F.col("ts")))
