@@ -1,5 +1,7 @@
 """The scorecard agrees with the individual detector outputs on the stored tables."""
 
+from datetime import datetime, timezone
+
 from sharelens import jobs
 from tests.conftest import data_folder
 
@@ -31,6 +33,28 @@ def test_scorecard_matches_detectors(spark):
         assert abs(r.max_travel_confidence - travel.get(u, 0.0)) < 1e-9
 
 
+def test_flag_rates_move_no_user_ids(spark, scratch):
+    at = [datetime(2025, 3, day, 12, tzinfo=timezone.utc) for day in range(1, 5)]
+    tables = {
+        "auth_events": ("user_id string, event_type string, event_timestamp timestamp, ip_address string, user_agent string",
+                        [("b", "signIn", at[0], "8.8.8.8", "phone"), (None, "signIn", at[0], "8.8.8.8", "phone")]),
+        "content_activity": ("user_id string, activity_timestamp timestamp, ip_address string, user_agent string",
+                             [("a", at[0], "8.8.8.8", f"device {i}") for i in range(7)]),
+        "exam_sessions": ("exam_session_id long, user_id string, status string, started_at timestamp, finished_at timestamp, score double",
+                          [(1, " c", "finished", at[0], at[1], 0.1), (2, "c", "finished", at[2], at[3], 0.9)]),
+        "study_plans": ("plan_id long, user_id string, target_exam_date date, created_at timestamp", [(1, "c ", at[3].date(), at[0])]),
+        "user_metadata": ("user_id string, registered_at timestamp, registration_lat string, registration_lng string, signup_channel string",
+                          [(user, at[0], None, None, channel) for user, channel in (("a", "web"), ("b", "ios"), ("c", "web"), ("d", None))]),
+        "geo_blocks": ("network string, country string, city string, lat double, lon double", [("8.0.0.0/8", "US", "X", 1.0, 2.0)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    rates = jobs.flag_rates_by_channel(spark, scratch)
+    assert "hex(xxhash64(user_id" in rates._jdf.queryExecution().executedPlan().toString()
+    assert {(r.signup_channel, r.users, r.flagged_users, r.many_devices_users, r.handoff_users) for r in rates.collect()} \
+        == {("web", 2, 2, 1, 1), ("ios", 1, 0, 0, 0), (None, 1, 0, 0, 0)}
+
+
 def test_flag_rates_by_channel_match_the_scorecard(spark):
     from sharelens.plans import scorecard
     for scale in ("sf0.001", "odd"):

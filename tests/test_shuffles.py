@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sharelens.operators.sequence import with_previous
 from sharelens.plans.day_features import user_day_features
 from sharelens.plans.device_sessions import session_ends
+from sharelens.plans.travel import travel_legs
 
 AUTH = "user_id string, event_type string, event_timestamp timestamp, ip_address string, user_agent string"
 CONTENT = "user_id string, activity_timestamp timestamp, ip_address string, user_agent string"
@@ -31,3 +32,8 @@ def test_day_features_do_not_multiply_rows(spark):
 
 def test_device_sessions_do_not_deal_out_single_events(spark):
     assert not re.search(r"hashpartitioning\(device#\d+, ts#", plan_of(session_ends(spark.createDataFrame([], CONTENT))))
+
+
+def test_travel_legs_leave_browser_texts_behind(spark):
+    auth, blocks = [spark.createDataFrame([], schema) for schema in (AUTH, BLOCKS)]
+    assert not re.search(r"(Exchange|Sort|Window).*\n.*user_agent|Project.*user_agent", plan_of(travel_legs(auth, blocks)))
