@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sharelens.llm.expressions import let
 from sharelens.llm.storage import stored
 from sharelens.operators.components import connected
+from sharelens.session import FEW_ROWS, gathered
 
 EDITS = 1
 #: What separates the units that an edit changes.
@@ -122,8 +123,9 @@ def links_at_one_place(members: DataFrame, unit: str) -> DataFrame:
     middle = F.floor(n / 2).cast("int")
     halves = F.array(half(0, middle, cut(units, middle + less, n - middle)), half(middle, n - middle, cut(units, 0, middle)))
     short, long = lines.where(n <= FEW), lines.where(n > FEW)
-    while not long.isEmpty():
-        met = stored(of_several_classes(long.repartition("around", "id").select("id", "class", "less", F.inline(halves)), "around"), "line-halves")
+    while rows := long.count():
+        long = gathered(long, rows) if rows <= FEW_ROWS else long.repartition("around", "id")
+        met = stored(of_several_classes(long.select("id", "class", "less", F.inline(halves)), "around"), "line-halves")
         short, long = short.unionByName(met.where(n <= FEW)), met.where(n > FEW)
 
     def without(i: Column) -> Column:

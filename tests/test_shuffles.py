@@ -8,6 +8,7 @@ from sharelens.operators.sequence import with_previous
 from sharelens.plans.day_features import user_day_features
 from sharelens.plans.device_sessions import session_ends
 from sharelens.plans.travel import travel_legs
+from sharelens.session import FEW_ROWS, gathered
 
 AUTH = "user_id string, event_type string, event_timestamp timestamp, ip_address string, user_agent string"
 CONTENT = "user_id string, activity_timestamp timestamp, ip_address string, user_agent string"
@@ -37,3 +38,14 @@ def test_device_sessions_do_not_deal_out_single_events(spark):
 def test_travel_legs_leave_browser_texts_behind(spark):
     auth, blocks = [spark.createDataFrame([], schema) for schema in (AUTH, BLOCKS)]
     assert not re.search(r"(Exchange|Sort|Window).*\n.*user_agent|Project.*user_agent", plan_of(travel_legs(auth, blocks)))
+
+
+def test_few_rows_are_grouped_and_joined_where_they_are(spark):
+    rows = spark.range(6).repartition(3).selectExpr("id", "id % 2 as k")
+
+    def plan(n):
+        df = gathered(rows, n)
+        return plan_of(df.join(df.groupBy("k").count(), "k"))
+
+    assert "hashpartitioning(k" not in plan(6)
+    assert "hashpartitioning(k" in plan(FEW_ROWS + 1) or "BroadcastExchange" in plan(FEW_ROWS + 1)
